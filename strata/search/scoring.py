@@ -57,7 +57,6 @@ def best_field(per_field: dict[str, DataFrame], id_col: str, tie_breaker: float
 
     Returns id, score and best_field (first field in the given order on ties).
     """
-    order = list(per_field)
     parts = [
         df.select(id_col, "score", F.lit(name).alias("field"), F.lit(i).alias("_fi")) for i, (name, df) in enumerate(per_field.items())
     ]
@@ -73,7 +72,6 @@ def best_field(per_field: dict[str, DataFrame], id_col: str, tie_breaker: float
         score = F.col("_best")
     else:
         score = F.col("_best") + F.lit(tie_breaker) * (F.col("_sum") - F.col("_best"))
-    _ = order
     return g.select(id_col, score.alias("score"), "best_field")
 
 
@@ -92,18 +90,14 @@ def wildcard_regex(pattern: str) -> str:
     return "(?s)^" + "".join(out) + "$"
 
 
-def any_term(terms: Column, predicate) -> Column:
-    return F.exists(terms, predicate)
-
-
 def levenshtein_budget(term: str) -> int:
     """Allowed edits chosen by term length: 0 up to 2 characters, 1 up to 5, else 2."""
     n = len(term)
     return 0 if n <= 2 else 1 if n <= 5 else 2
 
 
-def phrase_match_count(terms: Column, phrase: Sequence[str], slop: int) -> Column:
-    """Number of anchors at which the phrase matches within ``slop`` position moves.
+def phrase_matches(df: DataFrame, terms_col: str, phrase: Sequence[str], slop: int, out: str = "n_matches") -> DataFrame:
+    """Adds the number of anchors at which the phrase matches within ``slop`` position moves.
 
     With query term i at position p_i, a match needs pairwise distinct
     positions with max(p_i - i) - min(p_i - i) <= slop.  Every candidate anchor
@@ -111,29 +105,43 @@ def phrase_match_count(terms: Column, phrase: Sequence[str], slop: int) -> Colum
     needs an unused position in [a + i, a + i + slop].  Terms are assigned in
     query order to the earliest free position, which is optimal for these
     equal-length, start-ordered intervals, so repeated query terms are
-    handled exactly.  Work is linear in the positions of the query terms.
+    handled exactly.  Each anchor probes only the ``slop + 1`` positions of each
+    term's window, so the work is linear in the occurrences of query terms.
     """
     k = len(phrase)
+    terms = F.col(terms_col)
     idx = F.sequence(F.lit(0), F.greatest(F.size(terms) - 1, F.lit(0)))
-    pos = [F.filter(idx, lambda p, t=t: F.get(terms, p) == F.lit(t)) for t in phrase]
-    anchors = F.array_distinct(
-        F.flatten(F.array(*[F.transform(pos[i], lambda p, i=i: p - F.lit(i)) for i in range(k)]))
-    )
+
+    def is_term(t: str):
+        return lambda p: F.get(terms, p) == F.lit(t)
+
+    def shifted(i: int):
+        return lambda p: p - F.lit(i)
+
+    names = [f"_pos{i}" for i in range(k)]
+    with_pos = df.withColumns({n: F.filter(idx, is_term(t)) for n, t in zip(names, phrase)})
+    pos = [F.col(n) for n in names]
+    anchors = F.array_distinct(F.flatten(F.array(*[F.transform(pos[i], shifted(i)) for i in range(k)])))
+
+    window = F.sequence(F.lit(0), F.lit(slop))
+
+    def probe(a: Column, i: int):
+        return lambda d: a + F.lit(i) + d
+
+    def holds(t: str, used: Column):
+        return lambda p: (p >= 0) & (F.get(terms, p) == F.lit(t)) & ~F.array_contains(used, p)
 
     def matches_at(a: Column) -> Column:
         used = F.array().cast("array<int>")
         ok = F.lit(True)
-        for i in range(k):
-            cand = F.filter(
-                pos[i],
-                lambda p, i=i, used=used: (p >= a + F.lit(i)) & (p <= a + F.lit(i + slop)) & ~F.array_contains(used, p),
-            )
-            pick = F.array_min(cand)
+        for i, t in enumerate(phrase):
+            pick = F.array_min(F.filter(F.transform(window, probe(a, i)), holds(t, used)))
             ok = ok & pick.isNotNull()
             used = F.array_union(used, F.array(pick))
         return ok
 
-    return F.when(F.size(terms) > 0, F.size(F.filter(anchors, matches_at))).otherwise(F.lit(0))
+    n = F.when(F.size(terms) > 0, F.size(F.filter(anchors, matches_at))).otherwise(F.lit(0))
+    return with_pos.withColumn(out, n).drop(*names)
 
 
 def phrase_prefix_count(terms: Column, phrase: Sequence[str]) -> Column:
