@@ -128,13 +128,9 @@ def _lines(spark, base_dir):
 
 def pageview_ranking(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """Rank every file, save the full ranking as text lines, return each file's top entries."""
-    from pyspark.sql import Observation
-
-    obs = Observation("pageview_rejects")
-    parsed = parse_lines(_lines(spark, base_dir)).observe(obs, F.count_if(~F.col("valid")).alias("n_rejected"))
-    ranked = rank_files(parsed)
+    parsed = parse_lines(_lines(spark, base_dir))
     target = work_dir(spark, "pageview_ranking")
-    ranked.select(
+    rank_files(parsed).select(
         "path",
         F.concat_ws(
             " ",
@@ -144,8 +140,11 @@ def pageview_ranking(spark: SparkSession, base_dir: str, top: int = 10) -> DataF
             F.col("count_views").cast("string"),
             F.col("total_response_size").cast("string"),
         ).alias("value"),
-    ).write.mode("overwrite").partitionBy("path").text(target)
-    return ranked.where(F.col("rank") <= top).select(
+    ).write.mode("overwrite").partitionBy("path").text(f"{target}/ranking")
+    parsed.groupBy("path").agg(
+        F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_rejected")
+    ).write.mode("overwrite").parquet(f"{target}/line_counts")
+    return rank_files(parsed).where(F.col("rank") <= top).select(
         "path", "rank", "domain_code", "page_title", "count_views", "total_response_size"
     )
 

@@ -51,26 +51,22 @@ def load_readings(spark: SparkSession, lines: DataFrame, target: str) -> tuple[D
     """Write one typed row per data line as Parquet partitioned by parameter.
 
     Returns the table read back and side metrics (lines whose code or time
-    did not parse), gathered while the write runs.
+    did not parse), counted on the written columns rather than the raw text.
     """
-    from pyspark.sql import Observation
-
     parsed = parse_station_lines(lines.select("path", "line_no", "line")).select(*READINGS_COLUMNS)
-    obs = Observation("weather_load")
-    observed = parsed.observe(
-        obs,
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("code").isNull()).alias("n_bad_code"),
-        F.count_if(F.col("reading_ts").isNull()).alias("n_bad_time"),
-    )
-    observed.write.mode("overwrite").partitionBy("parameter").parquet(target)
+    parsed.write.mode("overwrite").partitionBy("parameter").parquet(target)
     back = (
         spark.read.schema(parsed.schema)
         .option("basePath", target)
         .parquet(target)
         .select(*READINGS_COLUMNS)
     )
-    return back, dict(obs.get)
+    m = back.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("code").isNull()).alias("n_bad_code"),
+        F.count_if(F.col("reading_ts").isNull()).alias("n_bad_time"),
+    ).first()
+    return back, m.asDict()
 
 
 # ---- queries over the table folder -------------------------------------------------
