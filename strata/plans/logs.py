@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import decode_utf8
 from strata.functions.times import epoch_millis_or
+from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import top_k
 from strata.session import read_table, use_utc, work_dir
 
@@ -148,7 +149,7 @@ def instance_timeline(ev: DataFrame, level: str | None = None) -> DataFrame:
     inst = top[0]["instance"]
     named = F.col("instance") == F.lit(inst)
     requests = e.where(named & F.col("request_id").isNotNull()).select("request_id").distinct()
-    by_request = e.join(F.broadcast(requests.withColumn("_r", F.lit(True))), "request_id", "left")
+    by_request = e.join(broadcast_if_small(requests.withColumn("_r", F.lit(True))), "request_id", "left")
     timeline = by_request.where(named | F.col("_r").isNotNull()).select(
         "event_ts",
         "host",

@@ -257,3 +257,27 @@ FROM (SELECT movie_id, terms, unnest(range(1, len(terms) + 1)) AS i FROM d)
 UNION ALL
 SELECT movie_id, 'genres', CAST(i - 1 AS INTEGER), g[i] FROM (SELECT movie_id, g, unnest(range(1, len(g) + 1)) AS i FROM d)
 """
+
+
+def search_rescore(spark: SparkSession, base_dir: str, q: str = "river light", pinned=(1,)) -> DataFrame:
+    """BM25 hits rescored by popularity: score * (1 + ln(1 + ratings of the movie)); pinned ids flagged to rank first."""
+    from strata.search.filters import rescore
+
+    docs = _docs(spark, base_dir)
+    hits = match_name(docs, q)
+    pop = ratings_per_movie(read_table(spark, base_dir, "ratings")).select("movie_id", "n_ratings")
+    with_pop = docs.select("movie_id").join(pop, "movie_id", "left")
+    factor = F.lit(1.0) + F.log1p(F.coalesce(F.col("n_ratings"), F.lit(0)).cast("double"))
+    return rescore(hits, with_pop, "movie_id", factor, pinned).select("movie_id", "score", "pinned")
+
+
+RESCORE_SQL = BM25_SQL.replace(
+    "SELECT tf.movie_id,\n       sum(",
+    "SELECT tf.movie_id AS movie_id,\n       sum(",
+)
+RESCORE_SQL = (
+    "WITH bm AS (" + RESCORE_SQL + "), pop AS (SELECT movie_id, count(*) AS n FROM ratings GROUP BY movie_id)\n"
+    "SELECT bm.movie_id, bm.score * (1 + ln(1 + coalesce(pop.n, 0))) AS score,\n"
+    "       CASE WHEN bm.movie_id = 1 THEN 1 END AS pinned\n"
+    "FROM bm LEFT JOIN pop ON pop.movie_id = bm.movie_id"
+)

@@ -271,3 +271,39 @@ SELECT CAST(r.user_id AS VARCHAR) || '-' || CAST(r.movie_id AS VARCHAR) AS doc_i
        p.name, p.year, p.genres, r.rating, to_timestamp(r.rated_at) AS event_ts
 FROM ratings r LEFT JOIN p ON p.movie_id = r.movie_id
 """
+
+
+def partition_skew(df: DataFrame, schemes: dict[str, list[str]], n: int) -> DataFrame:
+    """Rows per partition under several hash partitionings, to see how keys spread."""
+    from strata.operators.profile import partition_profile
+
+    parts = [
+        partition_profile(df.repartition(n, *cols)).select(F.lit(name).alias("scheme"), "partition", F.col("count").alias("n_rows"))
+        for name, cols in schemes.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rating_partition_skew(spark: SparkSession, base_dir: str, n: int = 16) -> DataFrame:
+    """Rows per partition of the ratings hashed by user alone and by (user, movie): the hot user shows up in the first."""
+    r = _ratings(spark, base_dir)
+    return partition_skew(r, {"user_id": ["user_id"], "user_movie": ["user_id", "movie_id"]}, n)
+
+
+def search_has_parent(spark: SparkSession, base_dir: str, genre: str = "Horror") -> DataFrame:
+    """Ratings whose parent movie has a genre, counted per user."""
+    from strata.search.filters import with_parent
+
+    parents = _movies(spark, base_dir).withColumn("_g", F.split("genres", r"\|"))
+    kids = with_parent(_ratings(spark, base_dir), parents, "movie_id", F.array_contains("_g", genre))
+    return kids.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+
+
+HAS_PARENT_SQL = """
+SELECT user_id, count(*) AS n_ratings FROM ratings
+WHERE movie_id IN (SELECT movie_id FROM movies WHERE list_contains(string_split(genres, '|'), 'Horror'))
+GROUP BY user_id
+"""

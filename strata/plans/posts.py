@@ -79,7 +79,8 @@ def tf_idf(docs: DataFrame) -> DataFrame:
     per = with_text.select("post_id", F.size("terms").alias("dl"), F.explode("terms").alias("term")).groupBy(
         "post_id", "term"
     ).agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
-    df_t = per.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # The vocabulary is broadcast when small; otherwise adaptive execution splits frequent terms.
+    df_t = broadcast_if_small(per.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     return per.join(df_t, "term").select(
         "post_id",
         "term",

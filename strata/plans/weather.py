@@ -123,3 +123,25 @@ SELECT path, count(*) AS n_readings, count(*) FILTER (WHERE ok) AS n_valid,
        max(v) FILTER (WHERE ok) AS max_value, min(v) FILTER (WHERE ok) AS min_value
 FROM r GROUP BY path
 """
+
+
+def daily_means_sql(spark: SparkSession, lines: DataFrame, parameter_prefix: str = MEAN_TEMPERATURE) -> DataFrame:
+    """The daily means written in Spark SQL over a temporary view of the parsed readings."""
+    import uuid
+
+    view = f"readings_{uuid.uuid4().hex}"
+    parse_station_lines(lines.select("path", "line_no", "line")).createOrReplaceTempView(view)
+    return spark.sql(
+        f"""
+        SELECT path, day, avg(value) AS mean_value, count(*) AS n_valid
+        FROM {view}
+        WHERE startswith(parameter, :prefix) AND valid AND day IS NOT NULL
+        GROUP BY path, day
+        ORDER BY path, day
+        """,
+        args={"prefix": parameter_prefix},
+    )
+
+
+def weather_daily_means_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_means_sql(spark, read_table(spark, base_dir, "weather_lines"))
