@@ -95,6 +95,7 @@ def backfill(spark: SparkSession, lines: DataFrame, start: datetime, end: dateti
     loaded = read_loaded(spark, table).select("hour").distinct()
     missing = hours.join(loaded, "hour", "left_anti")
     parsed = parse_lines(lines)
+    # At most one row per hour of the requested span.
     todo = parsed.join(F.broadcast(missing), "hour", "left_semi")
     (
         hourly_aggregate(todo)

@@ -224,6 +224,7 @@ def more_like_this(docs: DataFrame, min_terms: int = 20, n_key: int = 10, min_sh
     n_docs = with_text.count()
     df_t = (
         with_text.select("post_id", F.explode(F.array_distinct("terms")).alias("term"))
+        # The seed is one post, so its distinct terms are bounded by one text.
         .join(F.broadcast(seed_terms.select("term")), "term", "left_semi")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
