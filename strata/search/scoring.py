@@ -156,3 +156,17 @@ def phrase_prefix_count(terms: Column, phrase: Sequence[str]) -> Column:
         return cond & F.get(terms, i + F.lit(k - 1)).startswith(phrase[-1])
 
     return F.size(F.filter(idx, at))
+
+
+def match_all(docs: DataFrame, id_col: str) -> DataFrame:
+    """Every document with score 1."""
+    return docs.select(F.col(id_col), F.lit(1.0).alias("score"))
+
+
+def count_hits(hits: DataFrame) -> int:
+    return hits.count()
+
+
+def ids(docs: DataFrame, id_col: str, values) -> DataFrame:
+    """Documents looked up by id, score 1."""
+    return docs.where(F.col(id_col).isin(list(values))).select(F.col(id_col), F.lit(1.0).alias("score"))

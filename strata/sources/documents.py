@@ -85,3 +85,33 @@ def read_bulk_pairs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
         ).alias("p"),
     ).where(F.col("p.action").isNotNull()).select("file", "p.pair", "p.action", "p.document")
     return pairs, rejected
+
+
+FEED_ITEM_SCHEMA = "title STRING, description STRING, link STRING, pubDate STRING"
+
+
+def clean_feed(items: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Feed items (one ``<item>`` XML document per row) to rows: tags and line breaks stripped, event time parsed."""
+    item = F.from_xml(F.col(xml_col), FEED_ITEM_SCHEMA)
+
+    def strip(c):
+        return F.trim(F.regexp_replace(F.regexp_replace(c, r"<[^>]*>", " "), r"\s+", " "))
+
+    return items.select(
+        strip(item["title"]).alias("title"),
+        strip(item["description"]).alias("description"),
+        item["link"].alias("link"),
+        F.try_to_timestamp(
+            F.regexp_replace(item["pubDate"], r"^[A-Za-z]{3}, ", ""), F.lit("dd MMM yyyy HH:mm:ss Z")
+        ).alias("published"),
+    )
+
+
+def evolve(*frames: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Union frames whose fields grew over time (missing fields become null), then apply declared types."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    for col, t in (types or {}).items():
+        out = out.withColumn(col, F.col(col).try_cast(t))
+    return out
