@@ -20,7 +20,7 @@ def exact_quantiles(
     df: DataFrame,
     cols: Sequence[str],
     probs: Sequence[float],
-    max_exact: int = 200_000,
+    max_exact: int = 50_000,
     accuracy: int = 10_000,
     max_rounds: int = 8,
 ) -> dict[str, dict[float, float | None]]:

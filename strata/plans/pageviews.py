@@ -131,17 +131,20 @@ def pageview_ranking(spark: SparkSession, base_dir: str, top: int = 10) -> DataF
     """Rank every file, save the full ranking as text lines, return each file's top entries."""
     parsed = parse_lines(_lines(spark, base_dir))
     target = work_dir(spark, "pageview_ranking")
+    # One text dataset for all files: each line starts with its source path, and
+    # each task's file holds whole rankings in (path, rank) order, so no directory
+    # per source file is created however many dump files arrive.
     rank_files(parsed).select(
-        "path",
         F.concat_ws(
             " ",
+            "path",
             F.col("rank").cast("string"),
             "domain_code",
             "page_title",
             F.col("count_views").cast("string"),
             F.col("total_response_size").cast("string"),
         ).alias("value"),
-    ).write.mode("overwrite").partitionBy("path").text(f"{target}/ranking")
+    ).write.mode("overwrite").text(f"{target}/ranking")
     parsed.groupBy("path").agg(
         F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_rejected")
     ).write.mode("overwrite").parquet(f"{target}/line_counts")
