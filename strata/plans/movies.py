@@ -252,7 +252,7 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, n AS n_ratings, mean_rati
 """
 
 DATE_HISTOGRAM_SQL = """
-WITH m AS (SELECT date_trunc('month', to_timestamp(rated_at))::DATE AS month, rating FROM ratings),
+WITH m AS (SELECT date_trunc('month', to_timestamp(rated_at) AT TIME ZONE 'UTC')::DATE AS month, rating FROM ratings),
 span AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM m),
 c AS (SELECT month, count(*) AS n, avg(rating) AS mean_rating FROM m GROUP BY month)
 SELECT span.month, coalesce(c.n, 0) AS n_ratings, c.mean_rating
@@ -268,7 +268,7 @@ GROUP BY r.movie_id
 RATING_DOCUMENTS_SQL = """
 WITH p AS (""" + TITLE_PARSE_SQL + """)
 SELECT CAST(r.user_id AS VARCHAR) || '-' || CAST(r.movie_id AS VARCHAR) AS doc_id, r.user_id, r.movie_id,
-       p.name, p.year, p.genres, r.rating, to_timestamp(r.rated_at) AS event_ts
+       p.name, p.year, p.genres, r.rating, to_timestamp(r.rated_at) AT TIME ZONE 'UTC' AS event_ts
 FROM ratings r LEFT JOIN p ON p.movie_id = r.movie_id
 """
 

@@ -148,6 +148,6 @@ WHERE word <> '' GROUP BY word
 """
 
 STREAM_ENRICH_SQL = """
-SELECT r.user_id, r.movie_id, r.rating, to_timestamp(r.rated_at) AS event_ts, m.title, m.genres
+SELECT r.user_id, r.movie_id, r.rating, to_timestamp(r.rated_at) AT TIME ZONE 'UTC' AS event_ts, m.title, m.genres
 FROM ratings r LEFT JOIN movies m ON m.movie_id = r.movie_id
 """
