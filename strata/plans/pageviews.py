@@ -12,9 +12,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.ranking import top_k_per_group
 from strata.session import read_table, use_utc, work_dir
 
 HOUR_IN_PATH = r"pageviews-(\d{8})-(\d{2})0000"
@@ -43,15 +44,40 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("valid") & F.col("count_views").isNotNull() & F.col("total_response_size").isNotNull())
 
 
-def rank_files(parsed: DataFrame) -> DataFrame:
-    order = [
-        F.col("count_views").desc(),
-        F.col("domain_code").asc(),
-        F.col("page_title").asc(),
-        F.col("total_response_size").asc(),
-    ]
-    w = Window.partitionBy("path").orderBy(*order)
-    return parsed.where("valid").withColumn("rank", F.row_number().over(w).cast("int"))
+RANK_ORDER = [
+    F.col("count_views").desc(),
+    F.col("domain_code").asc(),
+    F.col("page_title").asc(),
+    F.col("total_response_size").asc(),
+]
+RANK_COLUMNS = ["path", "domain_code", "page_title", "count_views", "total_response_size"]
+
+
+def top_per_file(parsed: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most viewed valid lines of each file (salted two-stage top-k, so a huge file is not one task)."""
+    valid = parsed.where("valid").select(*RANK_COLUMNS)
+    ranked = top_k_per_group(valid, ["path"], RANK_ORDER, k)
+    return ranked.select("path", F.col("rank").cast("int"), *RANK_COLUMNS[1:])
+
+
+def write_full_ranking(parsed: DataFrame, target: str) -> None:
+    """Every valid line of every file as text, in (path, rank) order.
+
+    A global range-partitioned sort spreads even a dominant file over many
+    tasks; output files hold contiguous stretches of the order, so a file's
+    ranking is its lines in file-name order (the rank is the position).
+    """
+    line = F.concat_ws(
+        " ",
+        "path",
+        "domain_code",
+        "page_title",
+        F.col("count_views").cast("string"),
+        F.col("total_response_size").cast("string"),
+    )
+    parsed.where("valid").orderBy(F.col("path").asc(), *RANK_ORDER).select(line.alias("value")).write.mode(
+        "overwrite"
+    ).text(target)
 
 
 def hourly_aggregate(parsed: DataFrame) -> DataFrame:
@@ -131,26 +157,11 @@ def pageview_ranking(spark: SparkSession, base_dir: str, top: int = 10) -> DataF
     """Rank every file, save the full ranking as text lines, return each file's top entries."""
     parsed = parse_lines(_lines(spark, base_dir))
     target = work_dir(spark, "pageview_ranking")
-    # One text dataset for all files: each line starts with its source path, and
-    # each task's file holds whole rankings in (path, rank) order, so no directory
-    # per source file is created however many dump files arrive.
-    rank_files(parsed).select(
-        F.concat_ws(
-            " ",
-            "path",
-            F.col("rank").cast("string"),
-            "domain_code",
-            "page_title",
-            F.col("count_views").cast("string"),
-            F.col("total_response_size").cast("string"),
-        ).alias("value"),
-    ).write.mode("overwrite").text(f"{target}/ranking")
+    write_full_ranking(parsed, f"{target}/ranking")
     parsed.groupBy("path").agg(
         F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_rejected")
     ).write.mode("overwrite").parquet(f"{target}/line_counts")
-    return rank_files(parsed).where(F.col("rank") <= top).select(
-        "path", "rank", "domain_code", "page_title", "count_views", "total_response_size"
-    )
+    return top_per_file(parsed, top)
 
 
 def pageview_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
