@@ -166,7 +166,7 @@ def tf_idf_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_match_phrase(spark: SparkSession, base_dir: str, phrase: str = "the river", slop: int = 1) -> DataFrame:
-    hits = phrase_matches(_docs(spark, base_dir), "terms", query_terms(phrase), slop)
+    hits = phrase_matches(_docs(spark, base_dir), "post_id", "terms", query_terms(phrase), slop)
     return hits.select("post_id", F.col("n_matches").cast("double").alias("score")).where(F.col("score") > 0)
 
 

@@ -96,8 +96,21 @@ def levenshtein_budget(term: str) -> int:
     return 0 if n <= 2 else 1 if n <= 5 else 2
 
 
-def phrase_matches(df: DataFrame, terms_col: str, phrase: Sequence[str], slop: int, out: str = "n_matches") -> DataFrame:
-    """Adds the number of anchors at which the phrase matches within ``slop`` position moves.
+def query_term_positions(df: DataFrame, id_col: str, terms_col: str, terms: Sequence[str]) -> DataFrame:
+    """(id, _pos0.._posN): sorted positions of each distinct query term, for documents holding any of them.
+
+    Only occurrences of the query terms leave the (code-generated) explode,
+    so the shuffle carries a small fraction of the text.
+    """
+    distinct = list(dict.fromkeys(terms))
+    occ = df.select(F.col(id_col), F.posexplode(terms_col).alias("_p", "_t")).where(F.col("_t").isin(distinct))
+    return occ.groupBy(id_col).agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("_t") == t, F.col("_p")))).alias(f"_pos{i}") for i, t in enumerate(distinct)]
+    )
+
+
+def phrase_matches(df: DataFrame, id_col: str, terms_col: str, phrase: Sequence[str], slop: int, out: str = "n_matches") -> DataFrame:
+    """(id, out): the number of anchors at which the phrase matches within ``slop`` position moves.
 
     With query term i at position p_i, a match needs pairwise distinct
     positions with max(p_i - i) - min(p_i - i) <= slop.  Every candidate anchor
@@ -105,43 +118,35 @@ def phrase_matches(df: DataFrame, terms_col: str, phrase: Sequence[str], slop: i
     needs an unused position in [a + i, a + i + slop].  Terms are assigned in
     query order to the earliest free position, which is optimal for these
     equal-length, start-ordered intervals, so repeated query terms are
-    handled exactly.  Each anchor probes only the ``slop + 1`` positions of each
-    term's window, so the work is linear in the occurrences of query terms.
+    handled exactly.  Each anchor probes only ``slop + 1`` positions per term.
+    Documents without any query term are not returned.
     """
-    k = len(phrase)
-    terms = F.col(terms_col)
-    idx = F.sequence(F.lit(0), F.greatest(F.size(terms) - 1, F.lit(0)))
-
-    def is_term(t: str):
-        return lambda p: F.get(terms, p) == F.lit(t)
+    distinct = list(dict.fromkeys(phrase))
+    slot = {t: F.col(f"_pos{distinct.index(t)}") for t in distinct}
+    pos = [slot[t] for t in phrase]
+    window = F.sequence(F.lit(0), F.lit(slop))
 
     def shifted(i: int):
         return lambda p: p - F.lit(i)
 
-    names = [f"_pos{i}" for i in range(k)]
-    with_pos = df.withColumns({n: F.filter(idx, is_term(t)) for n, t in zip(names, phrase)})
-    pos = [F.col(n) for n in names]
-    anchors = F.array_distinct(F.flatten(F.array(*[F.transform(pos[i], shifted(i)) for i in range(k)])))
-
-    window = F.sequence(F.lit(0), F.lit(slop))
-
     def probe(a: Column, i: int):
         return lambda d: a + F.lit(i) + d
 
-    def holds(t: str, used: Column):
-        return lambda p: (p >= 0) & (F.get(terms, p) == F.lit(t)) & ~F.array_contains(used, p)
+    def free(i: int, used: Column):
+        return lambda p: F.array_contains(pos[i], p) & ~F.array_contains(used, p)
 
     def matches_at(a: Column) -> Column:
         used = F.array().cast("array<int>")
         ok = F.lit(True)
-        for i, t in enumerate(phrase):
-            pick = F.array_min(F.filter(F.transform(window, probe(a, i)), holds(t, used)))
+        for i in range(len(phrase)):
+            pick = F.array_min(F.filter(F.transform(window, probe(a, i)), free(i, used)))
             ok = ok & pick.isNotNull()
             used = F.array_union(used, F.array(pick))
         return ok
 
-    n = F.when(F.size(terms) > 0, F.size(F.filter(anchors, matches_at))).otherwise(F.lit(0))
-    return with_pos.withColumn(out, n).drop(*names)
+    anchors = F.array_distinct(F.flatten(F.array(*[F.transform(pos[i], shifted(i)) for i in range(len(phrase))])))
+    positions = query_term_positions(df, id_col, terms_col, phrase)
+    return positions.select(F.col(id_col), F.size(F.filter(anchors, matches_at)).alias(out))
 
 
 def phrase_prefix_count(terms: Column, phrase: Sequence[str]) -> Column:

@@ -94,9 +94,9 @@ def test_phrase_matches_agree_with_enumeration(spark):
     docs = [[rng.choice(vocab) for _ in range(rng.randint(0, 9))] for _ in range(150)]
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, terms array<string>")
     for phrase, slop in [(["the", "river"], 0), (["the", "river"], 1), (["river", "the"], 2), (["the", "the"], 1), (["a", "the", "a"], 2)]:
-        got = {r["id"]: r["n"] for r in phrase_matches(df, "terms", phrase, slop, "n").collect()}
+        got = {r["id"]: r["n"] for r in phrase_matches(df, "id", "terms", phrase, slop, "n").collect()}
         for i, d in enumerate(docs):
-            assert (got[i] > 0) == (brute_phrase(d, phrase, slop) > 0), (d, phrase, slop)
+            assert (got.get(i, 0) > 0) == (brute_phrase(d, phrase, slop) > 0), (d, phrase, slop)
 
 
 def test_analysis_and_words(spark):
