@@ -21,7 +21,7 @@ from strata.functions.times import parse_iso_instant
 from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import top_k
 from strata.plans.movie_search import query_terms
-from strata.search.scoring import phrase_matches, phrase_prefix_count
+from strata.search.scoring import phrase_matches, phrase_prefix_matches, span_near
 from strata.session import read_table, use_utc
 
 STOP_WORDS = ["the", "a", "of", "and", "to", "in", "is", "it"]
@@ -171,36 +171,15 @@ def search_match_phrase(spark: SparkSession, base_dir: str, phrase: str = "the r
 
 
 def search_phrase_prefix(spark: SparkSession, base_dir: str, phrase: str = "the riv") -> DataFrame:
-    n = phrase_prefix_count(F.col("terms"), query_terms(phrase))
-    return _docs(spark, base_dir).select("post_id", n.cast("double").alias("score")).where(F.col("score") > 0)
+    hits = phrase_prefix_matches(_docs(spark, base_dir), "post_id", "terms", query_terms(phrase))
+    return hits.select("post_id", F.col("n_matches").cast("double").alias("score")).where(F.col("score") > 0)
 
 
 def search_span_near(
     spark: SparkSession, base_dir: str, first: str = "the", second: str = "book", max_gap: int = 3
 ) -> DataFrame:
-    """Posts where ``second`` follows ``first`` with at most ``max_gap`` terms between them.
-
-    For each occurrence of the second term only the ``max_gap + 1`` preceding
-    positions are inspected, so the work is linear in the post length.
-    """
-    terms = F.col("terms")
-    idx = F.sequence(F.lit(0), F.greatest(F.size(terms) - 1, F.lit(0)))
-    second_pos = F.filter(idx, lambda j: F.get(terms, j) == F.lit(second))
-    gaps = F.flatten(
-        F.transform(
-            second_pos,
-            lambda j: F.filter(
-                F.transform(
-                    F.sequence(F.lit(1), F.lit(max_gap + 1)),
-                    lambda d: F.when((j - d >= 0) & (F.get(terms, j - d) == F.lit(first)), d - 1),
-                ),
-                lambda g: g.isNotNull(),
-            ),
-        )
-    )
-    return _docs(spark, base_dir).select("post_id", F.array_min(gaps).cast("int").alias("min_gap")).where(
-        F.col("min_gap").isNotNull()
-    )
+    """Posts where ``second`` follows ``first`` with at most ``max_gap`` terms between them."""
+    return span_near(_docs(spark, base_dir), "post_id", "terms", first, second, max_gap)
 
 
 def search_terms_set(

@@ -13,7 +13,7 @@ from one global aggregate whose single row is inlined as literals.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,18 +149,51 @@ def phrase_matches(df: DataFrame, id_col: str, terms_col: str, phrase: Sequence[
     return positions.select(F.col(id_col), F.size(F.filter(anchors, matches_at)).alias(out))
 
 
-def phrase_prefix_count(terms: Column, phrase: Sequence[str]) -> Column:
-    """Start positions where all but the last phrase term match exactly and the last is a prefix."""
+def term_positions(df: DataFrame, id_col: str, terms_col: str, tests: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """(id, name...): sorted positions of the terms passing each named test, for documents with any."""
+    occ = df.select(F.col(id_col), F.posexplode(terms_col).alias("_p", "_t"))
+    hit = None
+    for t in tests.values():
+        hit = t(F.col("_t")) if hit is None else hit | t(F.col("_t"))
+    return occ.where(hit).groupBy(id_col).agg(
+        *[F.array_sort(F.collect_list(F.when(t(F.col("_t")), F.col("_p")))).alias(n) for n, t in tests.items()]
+    )
+
+
+def phrase_prefix_matches(df: DataFrame, id_col: str, terms_col: str, phrase: Sequence[str], out: str = "n_matches") -> DataFrame:
+    """(id, out): start positions where all but the last term match exactly and the last is a prefix."""
+    def equals(q: str):
+        return lambda t: t == F.lit(q)
+
+    tests = {f"_q{i}": equals(q) for i, q in enumerate(phrase[:-1])}
+    tests["_last"] = lambda t: t.startswith(phrase[-1])
+    pos = term_positions(df, id_col, terms_col, tests)
+    first = F.col("_q0") if len(phrase) > 1 else F.col("_last")
     k = len(phrase)
-    idx = F.sequence(F.lit(0), F.greatest(F.size(terms) - k, F.lit(0)))
 
-    def at(i: Column) -> Column:
-        cond = F.size(terms) >= F.lit(k)
-        for j, t in enumerate(phrase[:-1]):
-            cond = cond & (F.get(terms, i + F.lit(j)) == F.lit(t))
-        return cond & F.get(terms, i + F.lit(k - 1)).startswith(phrase[-1])
+    def at(p0: Column) -> Column:
+        cond = F.lit(True)
+        for i in range(1, k - 1):
+            cond = cond & F.array_contains(F.col(f"_q{i}"), p0 + F.lit(i))
+        if k > 1:
+            cond = cond & F.array_contains(F.col("_last"), p0 + F.lit(k - 1))
+        return cond
+
+    return pos.select(F.col(id_col), F.size(F.filter(first, at)).alias(out))
+
+
+def span_near(df: DataFrame, id_col: str, terms_col: str, first: str, second: str, max_gap: int) -> DataFrame:
+    """(id, min_gap): ``second`` after ``first`` with at most ``max_gap`` terms between, least gap found."""
+    pos = term_positions(df, id_col, terms_col, {"_a": lambda t: t == F.lit(first), "_b": lambda t: t == F.lit(second)})
+    steps = F.sequence(F.lit(1), F.lit(max_gap + 1))
+
+    def gaps_before(j: Column) -> Column:
+        return F.filter(
+            F.transform(steps, lambda d: F.when(F.array_contains(F.col("_a"), j - d), d - 1)), lambda g: g.isNotNull()
+        )
 
-    return F.size(F.filter(idx, at))
+    best = F.array_min(F.flatten(F.transform(F.col("_b"), gaps_before)))
+    return pos.select(F.col(id_col), best.cast("int").alias("min_gap")).where(F.col("min_gap").isNotNull())
 
 
 def match_all(docs: DataFrame, id_col: str) -> DataFrame:

@@ -12,7 +12,7 @@ from strata.operators.changes import apply_changes
 from strata.operators.kmeans import assign_clusters, kmeans
 from strata.operators.profile import cast_profile, exact_quantiles, null_profile
 from strata.operators.ranking import page, top_k_per_group
-from strata.search.scoring import phrase_matches, wildcard_regex
+from strata.search.scoring import phrase_matches, phrase_prefix_matches, span_near, wildcard_regex
 from strata.sources.fixed_width import parse_station_lines
 
 
@@ -185,3 +185,17 @@ def test_apply_changes_fold(spark):
     assert got["1"]["version"] == 3 and got["1"]["year"] is None and got["1"]["tags"] == ["new"] and got["1"]["title"] == "A"
     assert got["3"]["version"] == 2 and got["3"]["title"] == "E" and got["3"]["year"] == 2001
     assert sorted(r["seq"] for r in rejected.collect()) == [4, 6, 7]
+
+
+def test_phrase_prefix_and_span_near_agree_with_scans(spark):
+    rng = random.Random(9)
+    vocab = ["the", "river", "rivers", "riv", "book", "a", "x"]
+    docs = [[rng.choice(vocab) for _ in range(rng.randint(0, 12))] for _ in range(200)]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, terms array<string>")
+    pre = {r["id"]: r["n"] for r in phrase_prefix_matches(df, "id", "terms", ["the", "riv"], "n").collect()}
+    near = {r["id"]: r["min_gap"] for r in span_near(df, "id", "terms", "the", "book", 3).collect()}
+    for i, d in enumerate(docs):
+        n = sum(1 for p in range(len(d) - 1) if d[p] == "the" and d[p + 1].startswith("riv"))
+        assert pre.get(i, 0) == n, d
+        gaps = [j - p - 1 for p in range(len(d)) for j in range(len(d)) if d[p] == "the" and d[j] == "book" and 0 < j - p <= 4]
+        assert near.get(i) == (min(gaps) if gaps else None), d
