@@ -39,14 +39,6 @@ def keywords(text: Column | str, sep: str = "|") -> Column:
     return F.split(_col(text), "\\" + sep if sep in r"|.^$*+?()[]{}\\" else sep)
 
 
-def positions_of(terms: Column, term: str) -> Column:
-    """Sorted positions at which ``term`` occurs in a term array."""
-    idx = F.sequence(F.lit(0), F.size(terms) - 1)
-    return F.when(F.size(terms) > 0, F.filter(idx, lambda i: F.get(terms, i) == F.lit(term))).otherwise(
-        F.array().cast("array<int>")
-    )
-
-
 def decode_utf8(binary: Column | str) -> Column:
     """UTF-8 text of a binary column, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(_col(binary).cast("string"))

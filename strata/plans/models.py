@@ -278,10 +278,12 @@ def review_star_binarize(spark: SparkSession, base_dir: str, threshold: float =
 
 
 def sentiment_rows(reviews: DataFrame) -> DataFrame:
+    """Non-empty one- and five-star reviews; the label is the star rating binarised at 2.5."""
+    from pyspark.ml.feature import Binarizer
+
     kept = reviews.where(F.col("overall").isin(1.0, 5.0) & F.col("reviewText").isNotNull() & (F.col("reviewText") != ""))
-    return with_split(kept, review_key(kept)).select(
-        F.col("reviewText").alias("text"), (F.col("overall") == 5.0).cast("double").alias("label"), "split", "fold"
-    )
+    labelled = Binarizer(threshold=2.5, inputCol="overall", outputCol="label").transform(kept)
+    return with_split(labelled, review_key(labelled)).select(F.col("reviewText").alias("text"), "label", "split", "fold")
 
 
 def train_sentiment(spark: SparkSession, reviews: DataFrame, model_dir: str) -> DataFrame:

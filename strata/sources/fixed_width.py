@@ -20,6 +20,21 @@ def parse_decimal_comma(text: Column) -> Column:
     return F.when(t != "", F.translate(t, ",", ".").try_cast("double"))
 
 
+def slice_fields(lines: DataFrame, col: str, fields: dict[str, tuple[int, int | None, str]], prefix: str | None = None) -> DataFrame:
+    """Keep lines starting with ``prefix`` and cut typed fields by 1-based inclusive character positions.
+
+    ``fields`` maps a name to (first, last or None for end of line, Spark type);
+    text is trimmed, and values that do not convert become null.
+    """
+    line = F.col(col)
+    kept = lines.where(line.startswith(prefix)) if prefix else lines
+    out = {}
+    for name, (first, last, typ) in fields.items():
+        text = F.trim(F.substring(line, first, (last - first + 1) if last else 1 << 20))
+        out[name] = text if typ == "string" else text.try_cast(typ)
+    return kept.withColumns(out)
+
+
 def is_data_line(line: Column) -> Column:
     return line.startswith(DATA_PREFIX)
 

@@ -119,3 +119,31 @@ def test_time_parsing(spark):
     rows = df.select(parse_iso_instant(F.col("t")).alias("ts"), epoch_millis_or(F.col("ms"), F.lit(None).cast("timestamp")).alias("e")).collect()
     assert str(rows[0]["ts"]) == "2024-03-01 00:48:58.341000" and str(rows[1]["ts"]) == "2024-03-01 01:20:32"
     assert rows[2]["ts"] is None and rows[2]["e"] is None and rows[1]["e"] is not None
+
+
+def test_fixed_width_cleaning_and_grouping(spark):
+    from strata.operators.cleaning import clean_missing, group_values
+    from strata.sources.fixed_width import slice_fields
+
+    # Made-up fixed-width rows for the test.
+    lines = spark.createDataFrame([("  A  12  3,5",), ("# header",), ("  B  xx  -9999",)], "l string")
+    out = slice_fields(lines, "l", {"code": (3, 3, "string"), "n": (4, 7, "int"), "v": (8, None, "string")}, prefix="  ")
+    rows = out.orderBy("code").collect()
+    assert [(r["code"], r["n"], r["v"]) for r in rows] == [("A", 12, "3,5"), ("B", None, "-9999")]
+    cleaned = clean_missing(out, sentinels={"v": ["-9999"]}, fill={"n": 0}).orderBy("code").collect()
+    assert [(r["n"], r["v"]) for r in cleaned] == [(12, "3,5"), (0, None)]
+    g = group_values(spark.createDataFrame([(1, "b"), (1, "a"), (2, "c")], "k int, v string"), ["k"], "v").orderBy("k").collect()
+    assert [r["values"] for r in g] == [["a", "b"], ["c"]]
+
+
+def test_layout_scan_prunes_to_one_snapshot(spark, sf001, scratch):
+    from strata.plans.halos import select_hosts, write_layout
+    from strata.session import read_table
+
+    out = os.path.join(scratch, "layout")
+    write_layout(read_table(spark, sf001, "halos"), out)
+    hosts = select_hosts(spark.read.parquet(out))
+    plan = hosts._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(redshift" in plan and "(redshift#" in plan
+    assert sorted(r["id"] for r in hosts.collect()) == sorted(r["id"] for r in select_hosts(read_table(spark, sf001, "halos")).collect())
+    assert hosts.toPandas().shape[0] == hosts.count()
