@@ -293,7 +293,9 @@ def train_sentiment(spark: SparkSession, reviews: DataFrame, model_dir: str) ->
         tok = Tokenizer(inputCol="text", outputCol="words")
         stop = StopWordsRemover(inputCol="words", outputCol="kept", locale="en_US")
         tf = HashingTF(inputCol="kept", outputCol="features")
-        lr = LogisticRegression(labelCol="label", featuresCol="features")
+        # Raw term counts are not standardised: scaling every hashed term to unit
+        # variance inflates rare terms and overfits (held-out AUC drops sharply).
+        lr = LogisticRegression(labelCol="label", featuresCol="features", standardization=False)
         grid = (
             ParamGridBuilder()
             .addGrid(tf.numFeatures, [10_000, 100_000])
