@@ -44,19 +44,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("valid") & F.col("count_views").isNotNull() & F.col("total_response_size").isNotNull())
 
 
-RANK_ORDER = [
-    F.col("count_views").desc(),
-    F.col("domain_code").asc(),
-    F.col("page_title").asc(),
-    F.col("total_response_size").asc(),
-]
+def rank_order() -> list[Column]:
+    """Views descending, then domain, title and response size ascending."""
+    return [
+        F.col("count_views").desc(),
+        F.col("domain_code").asc(),
+        F.col("page_title").asc(),
+        F.col("total_response_size").asc(),
+    ]
 RANK_COLUMNS = ["path", "domain_code", "page_title", "count_views", "total_response_size"]
 
 
 def top_per_file(parsed: DataFrame, k: int) -> DataFrame:
     """The ``k`` most viewed valid lines of each file (salted two-stage top-k, so a huge file is not one task)."""
     valid = parsed.where("valid").select(*RANK_COLUMNS)
-    ranked = top_k_per_group(valid, ["path"], RANK_ORDER, k)
+    ranked = top_k_per_group(valid, ["path"], rank_order(), k)
     return ranked.select("path", F.col("rank").cast("int"), *RANK_COLUMNS[1:])
 
 
@@ -75,7 +77,7 @@ def write_full_ranking(parsed: DataFrame, target: str) -> None:
         F.col("count_views").cast("string"),
         F.col("total_response_size").cast("string"),
     )
-    parsed.where("valid").orderBy(F.col("path").asc(), *RANK_ORDER).select(line.alias("value")).write.mode(
+    parsed.where("valid").orderBy(F.col("path").asc(), *rank_order()).select(line.alias("value")).write.mode(
         "overwrite"
     ).text(target)
 

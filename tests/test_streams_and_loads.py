@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from strata.plans.logs import failure_targets
-from strata.plans.orders import decode_orders, stream_customer_totals, stream_window_counts, window_counts
+from strata.plans.orders import current_orders, customer_totals, decode_orders, stream_customer_totals, stream_window_counts, window_counts
 from strata.plans.pageviews import backfill, load_interval, read_loaded
 from strata.plans.streams import running_failure_totals
 from strata.session import table_path
@@ -121,3 +121,16 @@ def test_hour_loads_are_repeatable(spark, sf001, scratch):
     report2 = sorted(backfill(spark, lines, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 5), table).collect())
     assert report1 == report2 and sorted(read_loaded(spark, table).collect()) == after
     assert len(report1) == 96
+
+
+def test_customer_totals_with_snapshots_equal_batch(spark, sf001, scratch):
+    log = spark.read.parquet(table_path(sf001, "order_log")).orderBy("timestamp", "partition", "offset")
+    rows = log.collect()
+    folder = os.path.join(scratch, "in")
+    chunk = max(1, len(rows) // 7)
+    for i in range(0, len(rows), chunk):
+        spark.createDataFrame(rows[i : i + chunk], log.schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i:08d}"))
+    stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(folder)
+    got = stream_customer_totals(spark, stream, os.path.join(scratch, "q"), snapshot_every=2)
+    want = customer_totals(current_orders(decode_orders(log)).withColumnRenamed("contributes", "contributes"))
+    assert sorted(got.collect()) == sorted(want.collect())
