@@ -444,7 +444,7 @@ ORDER BY CAST(('0x' || substr(md5('42:' || coalesce(reviewerID, '') || '|' || co
 LIMIT 100
 """
 
-BINARIZE_SQL = "SELECT reviewerID, asin, overall, CASE WHEN overall > 2.5 THEN 1.0 WHEN overall IS NOT NULL THEN 0.0 END AS positive FROM reviews"
+BINARIZE_SQL = "SELECT reviewerID, asin, overall, CAST(CASE WHEN overall > 2.5 THEN 1.0 WHEN overall IS NOT NULL THEN 0.0 END AS DOUBLE) AS positive FROM reviews"
 
 AGE_BUCKETS_SQL = """
 SELECT passenger_id, age, CASE WHEN age IS NULL THEN NULL WHEN age < 12 THEN 0 WHEN age < 18 THEN 1 WHEN age < 30 THEN 2

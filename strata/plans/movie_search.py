@@ -206,14 +206,14 @@ WITH p AS (
 )
 """
 
-CONSTANT_SCORE_SQL = "SELECT movie_id, 1.5 AS score FROM movies WHERE list_contains(string_split(genres, '|'), 'Comedy')"
+CONSTANT_SCORE_SQL = "SELECT movie_id, CAST(1.5 AS DOUBLE) AS score FROM movies WHERE list_contains(string_split(genres, '|'), 'Comedy')"
 
 TERMS_KEYWORD_SQL = """
-SELECT movie_id, 1.0 AS score FROM movies
+SELECT movie_id, CAST(1.0 AS DOUBLE) AS score FROM movies
 WHERE list_has_any(string_split(genres, '|'), ['Sci-Fi', 'Film-Noir'])
 """
 
-RANGE_SQL = _PARSE + "SELECT movie_id, year, 1.0 AS score FROM p WHERE year >= 1990 AND year < 2000"
+RANGE_SQL = _PARSE + "SELECT movie_id, year, CAST(1.0 AS DOUBLE) AS score FROM p WHERE year >= 1990 AND year < 2000"
 
 PAGE_SORTED_SQL = _PARSE + """
 SELECT * FROM (
@@ -240,14 +240,14 @@ SELECT tf.movie_id,
 FROM tf JOIN df USING (term), st WHERE tf.tf > 0 GROUP BY tf.movie_id
 """
 
-PREFIX_SQL = _NAME_TERMS + "SELECT movie_id, 1.0 AS score FROM d WHERE len(list_filter(terms, lambda x: starts_with(x, 'bro'))) > 0"
+PREFIX_SQL = _NAME_TERMS + "SELECT movie_id, CAST(1.0 AS DOUBLE) AS score FROM d WHERE len(list_filter(terms, lambda x: starts_with(x, 'bro'))) > 0"
 
-WILDCARD_SQL = _NAME_TERMS + "SELECT movie_id, 1.0 AS score FROM d WHERE len(list_filter(terms, lambda x: regexp_full_match(x, 'b.r.*'))) > 0"
+WILDCARD_SQL = _NAME_TERMS + "SELECT movie_id, CAST(1.0 AS DOUBLE) AS score FROM d WHERE len(list_filter(terms, lambda x: regexp_full_match(x, 'b.r.*'))) > 0"
 
-REGEXP_SQL = _NAME_TERMS + "SELECT movie_id, 1.0 AS score FROM d WHERE len(list_filter(terms, lambda x: regexp_full_match(x, 'st[a-z]+n'))) > 0"
+REGEXP_SQL = _NAME_TERMS + "SELECT movie_id, CAST(1.0 AS DOUBLE) AS score FROM d WHERE len(list_filter(terms, lambda x: regexp_full_match(x, 'st[a-z]+n'))) > 0"
 
 FUZZY_SQL = _NAME_TERMS + """
-SELECT movie_id, CAST(min(levenshtein(t, 'rivers')) AS INTEGER) AS distance, 1.0 / (1 + min(levenshtein(t, 'rivers'))) AS score
+SELECT movie_id, CAST(min(levenshtein(t, 'rivers')) AS INTEGER) AS distance, CAST(1.0 / (1 + min(levenshtein(t, 'rivers'))) AS DOUBLE) AS score
 FROM (SELECT movie_id, unnest(terms) AS t FROM d) WHERE levenshtein(t, 'rivers') <= 2 GROUP BY movie_id
 """
 

@@ -204,7 +204,7 @@ SELECT path, CAST(rank AS INTEGER) AS rank, domain_code, page_title, count_views
 """
 
 HOURLY_LOAD_SQL = _PARSED + """
-SELECT hour, domain_code, page_title, sum(count_views) AS views, count(*) AS n_lines
+SELECT hour, domain_code, page_title, CAST(sum(count_views) AS BIGINT) AS views, count(*) AS n_lines
 FROM v WHERE valid AND hour >= TIMESTAMP '2024-03-01' AND hour < TIMESTAMP '2024-03-29'
 GROUP BY 1, 2, 3
 """
