@@ -1,7 +1,8 @@
 """Ordered document changes: insert, replace, patch and delete by id.
 
-The fold over each id's ordered changes is expressed with window functions
-and aggregates instead of a per-document loop:
+The fold over each id's ordered changes is expressed with a segmented scan and
+aggregates instead of a per-document loop (and without windows partitioned by
+id, so one document receiving most of the changes is still spread over tasks):
 
 * whether the document exists before a change is the last preceding
   existence-setting change (index/create set it, delete clears it);
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.scan import previous_non_null
+
 
 def apply_changes(base: DataFrame, changes: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Fold ordered changes into a base snapshot.
@@ -51,9 +54,17 @@ def apply_changes(base: DataFrame, changes: DataFrame, fields: Sequence[str]) ->
         .when(op.isin("index", "create") & ok, True)
         .when(op == "delete", False)
     )
-    w_before = Window.partitionBy("id").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_sets", sets_present).withColumn(
-        "_exists_before", F.coalesce(F.last("_sets", ignorenulls=True).over(w_before), F.lit(False))
+    ev = ev.withColumn("_sets", sets_present)
+    slim = ev.select("id", "_src", "seq", "ts", "_sets")
+    scanned = previous_non_null(slim, "id", ["_src", "ts", "seq"], "_sets", "_prev").select(
+        "id", "_src", "seq", F.coalesce(F.col("_prev").cast("boolean"), F.lit(False)).alias("_exists_before")
+    )
+    # (id, source, sequence) names one change; base rows have no sequence number.
+    row_key = F.coalesce(F.col("seq"), F.lit(-1)).alias("_seqk")
+    ev = (
+        ev.withColumn("_seqk", row_key)
+        .join(scanned.withColumn("_seqk", row_key).drop("seq"), ["id", "_src", "_seqk"], "left")
+        .drop("_seqk")
     )
     before = F.col("_exists_before")
     kind = (
@@ -66,21 +77,24 @@ def apply_changes(base: DataFrame, changes: DataFrame, fields: Sequence[str]) ->
         .otherwise("reject:unknown operation")
     )
     ev = ev.withColumn("_kind", kind)
-    w_all = Window.partitionBy("id")
     full = F.col("_kind").isin("insert", "replace")
-    ev = ev.withColumn("_last_full", F.max(F.when(full, F.col("_ord"))).over(w_all)).withColumn(
-        "_last_insert", F.max(F.when(F.col("_kind") == "insert", F.col("_ord"))).over(w_all)
+    # One row per id, joined back on the id: aggregates combine map-side and the join can be split for skew.
+    per_id = ev.groupBy("id").agg(
+        F.max(F.when(full, F.col("_ord"))).alias("_last_full"),
+        F.max(F.when(F.col("_kind") == "insert", F.col("_ord"))).alias("_last_insert"),
+        F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.col("_ord"))).alias("_live"),
     )
+    ev = ev.join(per_id, "id")
 
     aggs = [
         F.count_if(F.col("_kind").isin("replace", "patch") & (F.col("_ord") > F.col("_last_insert"))).alias("_bumps"),
+        F.first("_live").alias("_live"),
     ]
     for f in fields:
         takes = (F.col("_ord") == F.col("_last_full")) | (
             (F.col("_kind") == "patch") & (F.col("_ord") > F.col("_last_full")) & F.array_contains("keys", f)
         )
         aggs.append(F.max_by(F.col(f), F.when(takes, F.col("_ord"))).alias(f))
-    aggs.append(F.max_by(F.col("_sets"), F.when(F.col("_sets").isNotNull(), F.col("_ord"))).alias("_live"))
     folded = ev.groupBy("id").agg(*aggs)
     snapshot = folded.where(F.col("_live")).select(
         "id", *fields, (F.col("_bumps") + 1).cast("int").alias("version")

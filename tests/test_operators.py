@@ -199,3 +199,17 @@ def test_phrase_prefix_and_span_near_agree_with_scans(spark):
         assert pre.get(i, 0) == n, d
         gaps = [j - p - 1 for p in range(len(d)) for j in range(len(d)) if d[p] == "the" and d[j] == "book" and 0 < j - p <= 4]
         assert near.get(i) == (min(gaps) if gaps else None), d
+
+
+def test_previous_non_null_spreads_a_hot_key(spark):
+    from strata.operators.scan import previous_non_null
+
+    rng = random.Random(1)
+    rows = [("hot" if rng.random() < 0.6 else f"k{rng.randint(0, 40)}", i, rng.choice([None, None, True, False])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, o long, v boolean")
+    got = {(r["k"], r["o"]): r["prev"] for r in previous_non_null(df, "k", ["o"], "v", "prev", partitions=7).collect()}
+    last = {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        assert got[(k, o)] == last.get(k), (k, o)
+        if v is not None:
+            last[k] = v
