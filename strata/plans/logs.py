@@ -9,13 +9,14 @@ the shuffle, so the hot gateway host does not concentrate raw rows in a task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import decode_utf8
 from strata.functions.times import epoch_millis_or
 from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import top_k
+from strata.operators.scan import previous_non_null
 from strata.session import read_table, use_utc, work_dir
 
 SERVICE_LINE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} \d+ (\S+)"
@@ -160,10 +161,13 @@ def instance_timeline(ev: DataFrame, level: str | None = None) -> DataFrame:
     )
     if level is not None:
         timeline = timeline.where(F.col("level") == level)
-    w = Window.orderBy("event_ts", "host", "message")
-    prev = F.lag("event_ts").over(w)
-    return timeline.withColumn(
-        "gap_s", (F.unix_micros("event_ts") - F.unix_micros(prev)).cast("double") / 1_000_000.0
+    # The previous timeline row comes from a range-partitioned scan, not a single-task window:
+    # the traced instance is by construction the busiest one.
+    keyed = timeline.withColumn("_t", F.lit(1)).withColumn("_us", F.unix_micros("event_ts"))
+    scanned = previous_non_null(keyed, "_t", ["event_ts", "host", "message"], "_us", "_prev_us")
+    return scanned.select(
+        "event_ts", "host", "level", "request_id", "message", "via",
+        ((F.col("_us") - F.col("_prev_us").cast("bigint")).cast("double") / 1_000_000.0).alias("gap_s"),
     ).orderBy("event_ts", "host", "message")
 
 

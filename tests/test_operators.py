@@ -213,3 +213,13 @@ def test_previous_non_null_spreads_a_hot_key(spark):
         assert got[(k, o)] == last.get(k), (k, o)
         if v is not None:
             last[k] = v
+
+
+def test_instance_trace_gaps_follow_the_timeline(spark, sf001):
+    from strata.plans.logs import instance_trace
+
+    rows = sorted(instance_trace(spark, sf001).collect(), key=lambda r: (r["event_ts"], r["host"], r["message"]))
+    assert rows and rows[0]["gap_s"] is None
+    for a, b in zip(rows, rows[1:]):
+        assert abs(b["gap_s"] - (b["event_ts"] - a["event_ts"]).total_seconds()) < 1e-6
+    assert {r["via"] for r in rows} <= {"instance", "request"}

@@ -36,7 +36,6 @@ JVM_ONLY = [
     logs.failed_login_targets,
     logs.log_error_histogram,
     logs.log_service_buckets,
-    logs.instance_trace,
     orders.order_item_totals,
     orders.order_log_replay,
     pageviews.pageview_ranking,
