@@ -266,3 +266,60 @@ def shipper_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shipper_labels_to_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels_map(_records(spark, base_dir))
+
+
+EVENTS_SQL = r"""
+WITH e AS (
+  SELECT coalesce(
+           CASE WHEN regexp_full_match(headers['timestamp'], '[+-]?[0-9]+')
+                THEN make_timestamp(TRY_CAST(headers['timestamp'] AS BIGINT) * 1000) END,
+           received_at AT TIME ZONE 'UTC') AS event_ts,
+         headers['host'] AS host,
+         coalesce(try(decode(body)), CAST(body AS VARCHAR)) AS message
+  FROM log_records
+), f AS (
+  SELECT *, coalesce(nullif(regexp_extract(message, 'Failed password for .* from ([0-9.]+) port', 1), ''), 'UNKNOWN') AS src
+  FROM e WHERE contains(message, 'Failed password')
+), lv AS (
+  SELECT *, nullif(regexp_extract(message, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} \d+ (\S+)', 1), '') AS level,
+         CAST(event_ts AS DATE) AS day
+  FROM e
+)
+"""
+
+FAILED_TARGETS_SQL = EVENTS_SQL + """
+SELECT src AS source, count(*) AS n_failures, count(DISTINCT host) AS n_targets,
+       coalesce(list_sort(list(DISTINCT host) FILTER (WHERE host IS NOT NULL)), []) AS targets
+FROM f GROUP BY src
+"""
+
+BURST_ALERTS_SQL = EVENTS_SQL + """
+, slots AS (SELECT src, CAST(floor(epoch_us(event_ts) / 30000000) AS BIGINT) AS slot FROM f)
+, w AS (SELECT src, slot - i AS ws FROM slots, range(0, 20) t(i))
+SELECT make_timestamp(ws * 30000000) AS window_start, make_timestamp(ws * 30000000 + 600000000) AS window_end,
+       src AS source, count(*) AS n_failures
+FROM w GROUP BY ws, src HAVING count(*) >= 10
+"""
+
+ERROR_HISTOGRAM_SQL = EVENTS_SQL + """
+, err AS (SELECT * FROM lv WHERE level = 'ERROR')
+, days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-28', INTERVAL 1 DAY) t(d)
+  UNION SELECT day FROM err WHERE day IS NOT NULL
+)
+, hosts AS (SELECT DISTINCT host FROM err WHERE host IS NOT NULL)
+, c AS (SELECT day, host, count(*) AS n FROM err WHERE host IS NOT NULL GROUP BY 1, 2)
+SELECT days.day, hosts.host, coalesce(c.n, 0) AS n_errors
+FROM days CROSS JOIN hosts LEFT JOIN c ON c.day = days.day AND c.host = hosts.host
+"""
+
+SERVICE_BUCKETS_SQL = EVENTS_SQL + r"""
+, sv AS (
+  SELECT level, nullif(regexp_extract(message, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3} \d+ \S+ (\S+)', 1), '') AS service
+  FROM lv WHERE level IN ('WARNING', 'ERROR')
+)
+, per AS (SELECT service, level, count(*) AS n FROM sv GROUP BY 1, 2)
+, top AS (SELECT service FROM per GROUP BY service ORDER BY sum(n) DESC, service NULLS LAST LIMIT 10)
+SELECT per.service, per.level, per.n AS n_events FROM per
+WHERE EXISTS (SELECT 1 FROM top WHERE top.service IS NOT DISTINCT FROM per.service)
+"""

@@ -300,3 +300,30 @@ SELECT word, count(*) AS n FROM (
   SELECT unnest(regexp_split_to_array(reviewText, '[ \t\n\r\f\v]+')) AS word FROM reviews
 ) WHERE word <> '' GROUP BY word ORDER BY n DESC, word LIMIT 10
 """
+
+_POST_TIME = r"""CAST(TRY_CAST(CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})')
+    THEN regexp_replace(created_at, '([+-]\d{2})(\d{2})$', '\1:\2') END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)"""
+
+DATE_HISTOGRAM_SQL = """
+WITH d AS (SELECT post_id, any_value(created_at) AS created_at, any_value(lang) AS lang FROM posts GROUP BY post_id),
+t AS (SELECT CAST(""" + _POST_TIME + """ AS DATE) AS day, coalesce(lang, 'null') AS lang FROM d),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM t),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+series AS (SELECT DISTINCT lang FROM t),
+c AS (SELECT day, lang, count(*) AS n FROM t WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT days.day, series.lang, coalesce(c.n, 0) AS n_posts
+FROM days CROSS JOIN series LEFT JOIN c ON c.day = days.day AND c.lang = series.lang
+"""
+
+POLARITY_TREND_SQL = r"""
+WITH t AS (SELECT """ + _POST_TIME + r""" AS ts, regexp_extract_all(lower(text), '[\pL\pN]+') AS terms FROM posts),
+s AS (
+  SELECT ts, coalesce(list_sum(list_transform(terms, lambda w:
+    CASE WHEN w IN ('superb', 'lovely', 'brilliant', 'delightful', 'gripping', 'wonderful', 'charming', 'vivid') THEN 1
+         WHEN w IN ('dull', 'awful', 'boring', 'tedious', 'clumsy', 'terrible', 'bland', 'dreadful') THEN -1 ELSE 0 END)), 0) AS pol
+  FROM t WHERE ts IS NOT NULL
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS n_posts, avg(pol) AS mean_polarity
+FROM s GROUP BY 1, 2
+"""

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.functions.text import analyzed_terms, words
 from strata.operators.joins import broadcast_if_small
-from strata.plans.logs import ACCEPTED, events, failures
+from strata.plans.logs import ACCEPTED, EVENTS_SQL, events, failures
 from strata.session import read_table, use_utc, work_dir
 from strata.streaming.core import read_upserts, run_available, table_stream, upsert_sink
 
@@ -151,3 +151,19 @@ STREAM_ENRICH_SQL = """
 SELECT r.user_id, r.movie_id, r.rating, to_timestamp(r.rated_at) AT TIME ZONE 'UTC' AS event_ts, m.title, m.genres
 FROM ratings r LEFT JOIN movies m ON m.movie_id = r.movie_id
 """
+
+
+FAILED_TOTALS_SQL = EVENTS_SQL + "SELECT src AS source, count(*) AS n_failures FROM f GROUP BY src\n"
+
+SUCCESS_AFTER_FAILURES_SQL = EVENTS_SQL + """
+, s AS (
+  SELECT host, regexp_extract(message, 'Accepted password for (.*) from ([0-9.]+) port', 1) AS "user",
+         regexp_extract(message, 'Accepted password for (.*) from ([0-9.]+) port', 2) AS source,
+         event_ts AS success_ts, row_number() OVER () AS rid
+  FROM e WHERE regexp_matches(message, 'Accepted password for (.*) from ([0-9.]+) port') AND host IS NOT NULL
+)
+SELECT s.host, s."user", s.source, s.success_ts, count(*) AS n_failures_before
+FROM s JOIN f ON f.host = s.host AND f.src = s.source
+             AND f.event_ts >= s.success_ts - INTERVAL 10 MINUTE AND f.event_ts < s.success_ts
+GROUP BY s.rid, s.host, s."user", s.source, s.success_ts
+"""
