@@ -281,3 +281,57 @@ RESCORE_SQL = (
     "       CASE WHEN bm.movie_id = 1 THEN 1 END AS pinned\n"
     "FROM bm LEFT JOIN pop ON pop.movie_id = bm.movie_id"
 )
+
+
+def _bm25_cte(name: str, terms: str, query: list[str]) -> str:
+    """A CTE ``name(movie_id, score)`` with BM25 of the query terms over the term list ``terms`` of ``docs``."""
+    q = ", ".join(f"'{t}'" for t in query)
+    return f"""{name}_st AS (SELECT count(*) AS n, avg(len({terms})) AS avgdl FROM docs),
+{name}_tf AS (SELECT docs.movie_id, q.term, len(list_filter({terms}, lambda x: x = q.term)) AS tf, len({terms}) AS dl
+              FROM docs, (SELECT unnest([{q}]) AS term) q),
+{name}_df AS (SELECT term, count(*) FILTER (WHERE tf > 0) AS df FROM {name}_tf GROUP BY term),
+{name} AS (
+  SELECT t.movie_id, sum(ln(1 + (st.n - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2 / (t.tf + 1.2 * (0.25 + 0.75 * t.dl / st.avgdl))) AS score
+  FROM {name}_tf t JOIN {name}_df d USING (term), {name}_st st WHERE t.tf > 0 GROUP BY t.movie_id
+)"""
+
+
+_DOCS = _PARSE.rstrip().rstrip(")") + r"""
+), docs AS (
+  SELECT movie_id, year, g, regexp_extract_all(lower(name), '[\pL\pN]+') AS name_terms,
+         regexp_extract_all(lower(array_to_string(g, ' ')), '[\pL\pN]+') AS genre_terms
+  FROM p
+),
+"""
+
+MULTI_MATCH_SQL = _DOCS + _bm25_cte("n", "name_terms", ["drama", "river"]) + ",\n" + _bm25_cte("gs", "genre_terms", ["drama", "river"]) + """
+SELECT coalesce(n.movie_id, gs.movie_id) AS movie_id, greatest(coalesce(n.score, 0), coalesce(gs.score, 0)) AS score,
+       CASE WHEN coalesce(n.score, -1) >= coalesce(gs.score, -1) THEN 'name' ELSE 'genres' END AS best_field
+FROM n FULL OUTER JOIN gs ON n.movie_id = gs.movie_id
+"""
+
+DIS_MAX_SQL = _DOCS + _bm25_cte("n", "name_terms", ["drama", "river"]) + ",\n" + _bm25_cte("gs", "genre_terms", ["drama", "river"]) + """
+SELECT coalesce(n.movie_id, gs.movie_id) AS movie_id,
+       greatest(coalesce(n.score, 0), coalesce(gs.score, 0))
+       + 0.3 * (coalesce(n.score, 0) + coalesce(gs.score, 0) - greatest(coalesce(n.score, 0), coalesce(gs.score, 0))) AS score
+FROM n FULL OUTER JOIN gs ON n.movie_id = gs.movie_id
+"""
+
+BOOL_COMBINE_SQL = _DOCS + _bm25_cte("m", "name_terms", ["river"]) + """
+SELECT m.movie_id, m.score + CASE WHEN list_contains(docs.g, 'Drama') THEN 1.0 ELSE 0.0 END AS score
+FROM m JOIN docs ON docs.movie_id = m.movie_id
+WHERE docs.year BETWEEN 1950 AND 2000 AND NOT list_contains(docs.g, 'Horror')
+"""
+
+BOOSTING_SQL = _DOCS + _bm25_cte("m", "name_terms", ["river", "light"]) + """
+SELECT m.movie_id, CASE WHEN list_contains(docs.g, 'Horror') THEN m.score * 0.5 ELSE m.score END AS score,
+       list_contains(docs.g, 'Horror') AS demoted
+FROM m JOIN docs ON docs.movie_id = m.movie_id
+"""
+
+HITS_RATING_STATS_SQL = _DOCS + _bm25_cte("m", "name_terms", ["river", "light"]) + """
+, hits AS (SELECT m.movie_id, docs.year FROM m JOIN docs ON docs.movie_id = m.movie_id WHERE docs.year IS NOT NULL),
+r AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM ratings GROUP BY movie_id)
+SELECT hits.year, count(*) AS n_hits, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS n_ratings, sum(r.s) / sum(r.n) AS mean_rating
+FROM hits LEFT JOIN r ON r.movie_id = hits.movie_id GROUP BY hits.year
+"""
