@@ -88,3 +88,12 @@ SELECT 'garage_cars' AS "column", count(*) FILTER (WHERE garage_cars IS NULL) AS
       regexp_full_match(trim(garage_cars), '[+-]?[0-9]+') AND TRY_CAST(trim(garage_cars) AS INTEGER) IS NOT NULL, false)))), []) AS bad_values
 FROM houses
 """
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_null FROM houses"
+    for c in [
+        "house_id", "year_built", "year_remod_add", "lot_area", "first_flr_sf", "second_flr_sf", "bedroom_abv_gr",
+        "kitchen_abv_gr", "tot_rms_abv_grd", "garage_cars", "kitchen_qual", "functional", "roof_matl", "roof_style",
+        "heating", "sale_price",
+    ]
+)

@@ -323,3 +323,30 @@ SERVICE_BUCKETS_SQL = EVENTS_SQL + r"""
 SELECT per.service, per.level, per.n AS n_events FROM per
 WHERE EXISTS (SELECT 1 FROM top WHERE top.service IS NOT DISTINCT FROM per.service)
 """
+
+LABELS_MAP_SQL = """
+WITH l AS (
+  SELECT received_at AT TIME ZONE 'UTC' AS received_at, headers['host'] AS host, json_extract(shipper, '$.labels') AS lab
+  FROM log_records WHERE json_valid(shipper) AND json_type(shipper, '$.labels') = 'OBJECT'
+)
+SELECT received_at, host, map_from_entries(list_transform(json_keys(lab), lambda k: {'k': k, 'v': json_extract_string(lab, '$."' || k || '"')})) AS labels
+FROM l
+"""
+
+INSTANCE_TRACE_SQL = EVENTS_SQL + r"""
+, ev AS (
+  SELECT event_ts, host, level, nullif(regexp_extract(message, 'req-[0-9a-fA-F-]{36}', 0), '') AS request_id, message,
+         nullif(regexp_extract(message, '\[instance: ([^\]]*)\]', 1), '') AS instance
+  FROM lv
+)
+, top AS (SELECT instance FROM ev WHERE instance IS NOT NULL GROUP BY instance ORDER BY count(*) DESC, instance LIMIT 1)
+, reqs AS (SELECT DISTINCT request_id FROM ev WHERE instance = (SELECT instance FROM top) AND request_id IS NOT NULL)
+, tl AS (
+  SELECT event_ts, host, level, request_id, message,
+         CASE WHEN instance IS NOT DISTINCT FROM (SELECT instance FROM top) THEN 'instance' ELSE 'request' END AS via
+  FROM ev WHERE instance = (SELECT instance FROM top) OR request_id IN (SELECT request_id FROM reqs)
+)
+SELECT event_ts, host, level, request_id, message, via,
+       CAST(epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (ORDER BY event_ts, host NULLS FIRST, message NULLS FIRST)) AS DOUBLE) / 1000000.0 AS gap_s
+FROM tl
+"""

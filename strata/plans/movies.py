@@ -307,3 +307,11 @@ SELECT user_id, count(*) AS n_ratings FROM ratings
 WHERE movie_id IN (SELECT movie_id FROM movies WHERE list_contains(string_split(genres, '|'), 'Horror'))
 GROUP BY user_id
 """
+
+BULK_EXPORT_SQL = """
+WITH p AS (""" + TITLE_PARSE_SQL + """)
+SELECT movie_id,
+       json_object('create', json_object('_index', 'movies', '_id', movie_id))::VARCHAR AS action,
+       json_object('movieId', movie_id, 'title', name, 'year', year, 'genres', genres)::VARCHAR AS document
+FROM p
+"""

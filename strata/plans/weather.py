@@ -145,3 +145,18 @@ def daily_means_sql(spark: SparkSession, lines: DataFrame, parameter_prefix: str
 
 def weather_daily_means_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_means_sql(spark, read_table(spark, base_dir, "weather_lines"))
+
+READINGS_LOAD_SQL = r"""
+WITH d AS (
+  SELECT path, line_no, trim(substr(line, 1, 17)) AS code_text, trim(substr(line, 18, 23)) AS stamp,
+         trim(substr(line, 41, 42)) AS parameter, TRY_CAST(replace(trim(substr(line, 83)), ',', '.') AS DOUBLE) AS raw
+  FROM weather_lines WHERE starts_with(line, '      ')
+)
+SELECT path, line_no,
+       CASE WHEN regexp_full_match(code_text, '[+-]?[0-9]+') THEN TRY_CAST(code_text AS INTEGER) END AS code,
+       TRY_STRPTIME(stamp, '%Y-%m-%d %H:%M:%S') AS reading_ts, parameter,
+       CASE WHEN raw <> -9999 THEN raw END AS value,
+       coalesce(CASE WHEN regexp_full_match(code_text, '[+-]?[0-9]+') THEN TRY_CAST(code_text AS INTEGER) END = 1
+                AND raw IS NOT NULL AND raw <> -9999, false) AS valid
+FROM d
+"""
