@@ -57,3 +57,12 @@ def test_edit_fold_equals_sequential_replay(spark, sf001):
     want = replay(movies, edits)
     got = {r["id"]: (r["title"], r["year"], r["genres"], r["tags"], r["version"]) for r in movie_edit_apply(spark, sf001).collect()}
     assert got == want
+
+
+def test_has_field_uses_the_replayed_snapshot(spark, sf001):
+    from strata.plans.movies import search_has_field
+
+    snapshot = replay(movie_title_parse(spark, sf001).collect(), read_table(spark, sf001, "movie_edits").collect())
+    want = sorted(k for k, v in snapshot.items() if v[3])
+    got = sorted(r["id"] for r in search_has_field(spark, sf001).collect())
+    assert got == want
