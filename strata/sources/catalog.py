@@ -18,4 +18,4 @@ def list_tables(spark: SparkSession, like: str = "*") -> DataFrame:
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names, types and comments of a catalog table."""
-    return spark.table(name).sparkSession.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name})
+    return spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name})
