@@ -74,9 +74,11 @@ def test_partition_skew_accounts_for_every_rating(spark, sf001):
         assert sum(r["n_rows"] for r in got if r["scheme"] == scheme) == n
 
 
-def test_more_like_this_matches_brute_force(spark, sf001):
+def test_more_like_this_matches_brute_force(spark, data_root):
+    # At sf0.01 no post shares three key terms with the seed, so the larger tables are used.
+    sf01 = f"{data_root}/sf0.1"
     docs = {}
-    for r in read_table(spark, sf001, "posts").select("post_id", "text").collect():
+    for r in read_table(spark, sf01, "posts").select("post_id", "text").collect():
         docs.setdefault(r["post_id"], r["text"])
     terms = {k: ([m.group(0) for m in re.finditer(r"[^\W_]+", v.lower())] if v else []) for k, v in docs.items()}
     n = sum(1 for v in docs.values() if v is not None)
@@ -86,8 +88,8 @@ def test_more_like_this_matches_brute_force(spark, sf001):
     w = {t: c / len(terms[seed]) * math.log(n / df[t]) for t, c in tf.items()}
     key = sorted(w, key=lambda t: (-w[t], t))[:10]
     want = {k: len(set(ts) & set(key)) for k, ts in terms.items() if k != seed and len(set(ts) & set(key)) >= 3}
-    got = {r["post_id"]: r["n_shared"] for r in posts.search_more_like_this(spark, sf001).collect()}
-    assert got == want
+    got = {r["post_id"]: r["n_shared"] for r in posts.search_more_like_this(spark, sf01).collect()}
+    assert want and got == want
 
 
 def leaves(obj, path=""):
