@@ -1,6 +1,5 @@
 """Catalog helpers, test streams, feed cleanup and schema evolution."""
 
-from pyspark.sql import functions as F
 
 from strata.search.scoring import count_hits, ids, match_all
 from strata.sources.catalog import describe_table, list_tables, save_table

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from strata.plans.logs import failure_targets
 from strata.plans.orders import current_orders, customer_totals, decode_orders, stream_customer_totals, stream_window_counts, window_counts
