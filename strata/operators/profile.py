@@ -23,6 +23,7 @@ def exact_quantiles(
     max_exact: int = 50_000,
     accuracy: int = 10_000,
     max_rounds: int = 8,
+    counts: dict[str, int] | None = None,
 ) -> dict[str, dict[float, float | None]]:
     """Discrete quantiles: for each p the smallest value v with share >= p of values <= v.
 
@@ -30,6 +31,7 @@ def exact_quantiles(
     the target rank holds more than ``max_exact`` values it is narrowed with
     an approximate quantile pass plus a verifying count pass; the final
     bracket's distinct values and counts (bounded) are ranked exactly.
+    ``counts`` (non-null, non-NaN values per column) saves a pass when known.
     """
     long = df.select(
         F.explode(
@@ -37,8 +39,10 @@ def exact_quantiles(
         ).alias("s")
     ).select("s.c", "s.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
 
-    counts_row = long.agg(*[F.count_if(F.col("c") == c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    n_by_col = {c: counts_row[f"n{i}"] for i, c in enumerate(cols)}
+    if counts is None:
+        counts_row = long.agg(*[F.count_if(F.col("c") == c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+        counts = {c: counts_row[f"n{i}"] for i, c in enumerate(cols)}
+    n_by_col = counts
 
     # Bracket per target: [lo, hi] (None = open), values below lo, values inside.
     state = {}
@@ -144,13 +148,15 @@ def summarize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         x = F.col(c).cast("double")
         exprs += [
             F.count(x).alias(f"n{i}"),
+            F.count_if(F.isnan(x)).alias(f"nan{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     moments = df.agg(*exprs).first()
-    quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    counts = {c: moments[f"n{i}"] - moments[f"nan{i}"] for i, c in enumerate(cols)}
+    quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75], counts=counts)
     rows = []
     for i, c in enumerate(cols):
         q = quart[c]
