@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from strata.functions.hashing import hash_draw, hash_split, key_text
 from strata.functions.times import parse_iso_instant
-from strata.ml.indexing import dense_index
+from strata.ml.indexing import int_ids
 from strata.operators.profile import INT32_TEXT
 from strata.session import read_table, use_utc, work_dir
 from strata.streaming.core import read_upserts, run_available, table_stream, upsert_sink
@@ -364,8 +364,8 @@ def recommender_fit(spark: SparkSession, ratings: DataFrame, model_dir: str):
     split = rating_split(ratings).cache()
     train = split.where("split = 'train'")
     test = split.where("split = 'test'")
-    users = dense_index(train, "user_id", "u")
-    items = dense_index(train, "movie_id", "i")
+    users = int_ids(train, "user_id", "u")
+    items = int_ids(train, "movie_id", "i")
     model = fit_als(train, users, items)
     model.write().overwrite().save(f"{model_dir}/als")
     users.write.mode("overwrite").parquet(f"{model_dir}/users")
@@ -417,8 +417,8 @@ def recommend_for_new_user(spark: SparkSession, base_dir: str, user_id: int = 0,
         [(user_id, m, r, 0) for m, r in NEW_USER_RATINGS], "user_id bigint, movie_id bigint, rating double, rated_at bigint"
     )
     everything = ratings.unionByName(mine)
-    users = dense_index(everything, "user_id", "u")
-    items = dense_index(everything, "movie_id", "i")
+    users = int_ids(everything, "user_id", "u")
+    items = int_ids(everything, "movie_id", "i")
     model = fit_als(everything, users, items)
     me = users.where(F.col("user_id") == user_id).select("u")
     recs = model.recommendForUserSubset(me, n).select(F.posexplode("recommendations").alias("pos", "r"))
