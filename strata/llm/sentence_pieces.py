@@ -48,11 +48,14 @@ class PieceSearch:
         self.ids = {p: i for i, p in enumerate(pieces) if p}
         self.rank = {p: -scores[i] for p, i in self.ids.items()}
         self.runs = {len(p) for p in self.ids if not p.strip(MARK)}
-        self.longest = max(map(len, self.ids), default=1)
-        self.text = pieces
+        self.text, self.unknown = pieces, min(scores, default=0.0) - 10
         self.apart: dict[tuple[int, int], bool] = {}
         if merges:
             self._find_splits()
+        #: Length of the longest piece that ends with a character.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[-1]] = max(len(piece), self.reach.get(piece[-1], 0))
 
     def _find_splits(self) -> None:
         """For each piece, what stands at its left and right edge while it is merged, and until which rank."""
@@ -111,7 +114,7 @@ class PieceSearch:
             for end in range(same + 1, len(word) + 1):
                 # Without a fitting piece the character is written as its bytes.
                 chosen, score = (-1, end - 1), float("-inf")
-                for at in range(max(0, end - self.longest), end):
+                for at in range(max(0, end - self.reach.get(word[end - 1], 0)), end):
                     piece = self.ids.get(word[at:end])
                     if piece is None:
                         continue
@@ -123,7 +126,7 @@ class PieceSearch:
                         break
                 last.append(chosen[0])
                 start.append(chosen[1])
-                best.append(score if chosen[0] >= 0 else best[end - 1] + min(self.scores, default=0.0) - 10)
+                best.append(score if chosen[0] >= 0 else best[end - 1] + self.unknown)
             ids, end = [], len(word)
             while end:
                 at = start[end]
