@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.bit_filter import FILTER_BITS, bit_filter
 from strata.llm.words import LETTERS_DIGITS, hashed_words, mix, pieces, runs, signed
 
 WINDOW, GRAM = 10, 6
-#: The filter of benchmark grams has a fixed size, whatever the benchmark holds.
-FILTER_BITS = 23
 
 
 def _least_of_neighbours(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -65,16 +64,6 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _bit_filter(grams: DataFrame) -> np.ndarray:
-    """Which of ``2 ** FILTER_BITS`` cells hold a benchmark gram: one megabyte at any size of the benchmark."""
-    cells = grams.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("cell"))
-    by_word = cells.selectExpr("cast(cell div 32 as int) as at", "shiftleft(1L, cast(cell % 32 as int)) as bit")
-    words = by_word.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    table[words["at"]] = words["bits"]
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
-
-
 def _document_windows(batches: Iterator[pa.RecordBatch], known: np.ndarray, short: list[int]) -> Iterator[pa.RecordBatch]:
     """One row per document with its number of words, and the windows around grams that may be in the benchmark."""
     shift, reach = np.uint64(64 - FILTER_BITS), WINDOW - GRAM
@@ -132,7 +121,7 @@ def find_benchmark_passages(
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text"))
     windows = items.mapInArrow(_item_windows, "item string, key bigint, is_gram boolean, size int")
-    known = docs.sparkSession.sparkContext.broadcast(_bit_filter(windows.where("is_gram")))
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(windows.where("is_gram")))
     short = [r[0] for r in windows.where(F.col("size") < WINDOW).select("size").distinct().collect()]
     named = windows.where("not is_gram").select("key", "item").distinct()
 
