@@ -29,6 +29,7 @@ from strata.session import checkpoint_root
 SINGLE, CLASSES = 64, 128
 #: Weight rows, and gradient updates with their step.
 ROWS, UPDATES, STEP = 1 << 13, 12, 0.4
+FIT_TASKS = 12
 #: Words with at least this share of all tokens are looked up in every task; there are at most as many.
 FREQUENT = 1 << 20
 BATCH = 1 << 24
@@ -137,9 +138,12 @@ def _gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterato
 def _fit(contexts: DataFrame) -> np.ndarray:
     """Weights after all updates; a step is scaled by the expected count behind each weight."""
     weights = np.zeros((ROWS, CLASSES), np.float32)
+    # There are at most CLASSES ** 2 contexts, at any size of the corpus.
+    contexts = contexts.coalesce(FIT_TASKS)
     for _ in range(UPDATES):
         sums = np.zeros((2, ROWS, CLASSES), np.float32)
-        for r in contexts.mapInArrow(lambda b, w=weights: _gradient(b, w), "row bigint, slope binary, expected binary").toLocalIterator():
+        now = contexts.sparkSession.sparkContext.broadcast(weights)
+        for r in contexts.mapInArrow(lambda b, now=now: _gradient(b, now.value), "row bigint, slope binary, expected binary").collect():
             sums[0, r["row"]] += np.frombuffer(r["slope"], np.float32)
             sums[1, r["row"]] += np.frombuffer(r["expected"], np.float32)
         weights = weights + STEP * np.clip(sums[0] / (sums[1] + 1), -2, 2)
