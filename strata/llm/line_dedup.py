@@ -46,10 +46,12 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return keyed.join(first, "template").where("id > first").groupBy("id").agg(F.collect_set("place").alias("lines"))
 
 
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None, spare_copies: bool = False) -> DataFrame:
     """``docs`` without the lines that an earlier document has too; all columns stay.
 
-    ``count_col`` names an added column with the number of lines dropped.  A
+    ``count_col`` names an added column with the number of lines dropped.  With
+    ``spare_copies`` a document half of whose lines or more recur stays whole: it
+    is a copy of a document, which near-duplicate removal finds by its text.  A
     document all of whose lines recur ends with an empty text.  Null and empty
     texts, and rows without an id, stay as they are.  Lines repeated within one
     document only, and rows that share an id, do not count as recurring.
@@ -58,7 +60,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = recurring_lines(docs, id_col, text_col)
     met = whole.join(found, F.col("doc")[id_col] == F.col("id"), "left")
     lines = F.split(F.col("doc")[text_col], "\n")
+    if spare_copies:
+        met = met.withColumn("lines", F.when(2 * F.size("lines") < F.size(lines), F.col("lines")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
     text = F.when(F.col("lines").isNull(), F.col("doc")[text_col]).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     out = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
-    return met.select(*out, *([F.coalesce(F.size(F.col("lines")), F.lit(0)).alias(count_col)] if count_col else []))
+    return met.select(*out, *([F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias(count_col)] if count_col else []))
