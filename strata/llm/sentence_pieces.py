@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,14 +31,14 @@ _WORDS = re.compile(r" *[^ ]+| +")
 BATCH = 1 << 23
 
 
-def read_vocabulary(model_path: str) -> tuple[list[str], list[float], list[int]]:
+def read_vocabulary(model_path: str) -> tuple[tuple[str, ...], tuple[float, ...], tuple[int, ...]]:
     """Pieces and scores by id, and the ids of the 256 single bytes; pieces that text never becomes are empty."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_path)
     ids = range(model.get_piece_size())
     special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i)
-    return ["" if special(i) else model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+    return tuple("" if special(i) else model.id_to_piece(i) for i in ids), tuple(map(model.get_score, ids)), tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256))
 
 
 class PieceSearch:
@@ -163,9 +164,15 @@ def decode(ids: Iterable[int], table: list[bytes]) -> str:
     return b"".join(map(table.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def _code(batches: Iterator[pa.RecordBatch], vocabulary: tuple, merges: bool) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _coder(vocabulary: tuple, merges: bool) -> tuple[WordMemory, list[bytes]]:
+    """Encoder and decoding table; tasks that follow each other in a worker process share them."""
     search = PieceSearch(*vocabulary, merges=merges)
-    memory, table = WordMemory(search.encode_words, _WORDS, []), search.decoder()
+    return WordMemory(search.encode_words, _WORDS, []), search.decoder()
+
+
+def _code(batches: Iterator[pa.RecordBatch], vocabulary: tuple, merges: bool) -> Iterator[pa.RecordBatch]:
+    memory, table = _coder(vocabulary, merges)
     for part in small_batches(batches, "text", BATCH):
         # Every text but an empty one begins like a word behind a space.
         ids, starts = memory.encode(" " + t if t else "" for t in part.column("text").to_pylist())

@@ -17,6 +17,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,12 @@ _HEAD = struct.Struct("<4sQqB")
 _WORDS = re.compile(r"[^\t-\r ]+")
 
 
+@lru_cache(maxsize=1)
 def word_encoder(definition: str, end_id: int) -> tuple[WordMemory, int]:
-    """Encoder for a tokenizer that drops white space, so that a text's tokens are its words' tokens; and the bytes of an id."""
+    """Encoder for a tokenizer that drops white space, so that a text's tokens are its words' tokens; and the bytes of an id.
+
+    Tasks that follow each other in a worker process share it with the words it remembers.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
 
