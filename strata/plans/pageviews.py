@@ -9,7 +9,7 @@ job over all missing hours instead of one job per hour.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,11 +89,22 @@ def hourly_aggregate(parsed: DataFrame) -> DataFrame:
 
 
 def load_interval(lines: DataFrame, start: datetime, end: datetime, table: str) -> None:
-    """Load the hours in [start, end) into ``table``, replacing only those hours."""
+    """Load the hours in [start, end) into ``table``, replacing only those hours.
+
+    Give times with a zone; the host's zone is used for times without one.  An
+    hour without valid lines replaces what was loaded before by nothing.
+    """
     parsed = parse_lines(lines).where((F.col("hour") >= F.lit(start)) & (F.col("hour") < F.lit(end)))
+    _replace_hours(hourly_aggregate(parsed), span_hours(lines.sparkSession, start, end), table)
+
+
+def _replace_hours(counts: DataFrame, hours: DataFrame, table: str) -> None:
+    # A row without lines marks each hour as loaded, so that an hour left empty is overwritten too.
+    nothing = hours.select("hour", F.lit(None).cast("string").alias("domain_code"), F.lit(None).cast("string").alias("page_title"), F.lit(0).cast("bigint").alias("views"), F.lit(0).cast("bigint").alias("n_lines"))
     (
-        hourly_aggregate(parsed)
+        counts.unionByName(nothing)
         .withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
+        .hint("rebalance", "hour_key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hour_key")
@@ -104,8 +115,10 @@ def load_interval(lines: DataFrame, start: datetime, end: datetime, table: str)
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     schema = "hour timestamp, domain_code string, page_title string, views bigint, n_lines bigint, hour_key string"
     try:
-        return spark.read.schema(schema).parquet(table).select(*TABLE_COLUMNS)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(table).where("n_lines > 0").select(*TABLE_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).select(*TABLE_COLUMNS)
 
 
@@ -125,14 +138,7 @@ def backfill(spark: SparkSession, lines: DataFrame, start: datetime, end: dateti
     parsed = parse_lines(lines)
     # At most one row per hour of the requested span.
     todo = parsed.join(F.broadcast(missing), "hour", "left_semi")
-    (
-        hourly_aggregate(todo)
-        .withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hour_key")
-        .parquet(table)
-    )
+    _replace_hours(hourly_aggregate(todo), missing, table)
     per_hour = parsed.groupBy("hour").agg(
         F.count_if("valid").alias("n_valid_lines"), F.count_if(~F.col("valid")).alias("n_rejected_lines")
     )
@@ -146,8 +152,8 @@ def backfill(spark: SparkSession, lines: DataFrame, start: datetime, end: dateti
 
 # ---- queries over the table folder -------------------------------------------------
 
-SPAN_START = datetime(2024, 3, 1)
-SPAN_END = datetime(2024, 3, 29)
+SPAN_START = datetime(2024, 3, 1, tzinfo=timezone.utc)
+SPAN_END = datetime(2024, 3, 29, tzinfo=timezone.utc)
 
 
 def _lines(spark, base_dir):
@@ -170,7 +176,7 @@ def pageview_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the span week by week in reverse order, then reload one week: the result is unchanged by repeats."""
     lines = _lines(spark, base_dir)
     table = work_dir(spark, "pageview_hours")
-    weeks = [(datetime(2024, 3, 1 + 7 * i), datetime(2024, 3, 8 + 7 * i)) for i in range(4)]
+    weeks = [(SPAN_START + timedelta(7 * i), SPAN_START + timedelta(7 * i + 7)) for i in range(4)]
     for start, end in reversed(weeks):
         load_interval(lines, start, end, table)
     load_interval(lines, *weeks[1], table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DECIMAL = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)$"
 DATA_PREFIX = "      "
 MISSING_VALUE = -9999.0
 
@@ -17,7 +18,7 @@ MISSING_VALUE = -9999.0
 def parse_decimal_comma(text: Column) -> Column:
     """'21,55' -> 21.55; empty or non-numeric text -> null."""
     t = F.trim(text)
-    return F.when(t != "", F.translate(t, ",", ".").try_cast("double"))
+    return F.when(t.rlike(DECIMAL), F.translate(t, ",", ".").try_cast("double"))
 
 
 def slice_fields(lines: DataFrame, col: str, fields: dict[str, tuple[int, int | None, str]], prefix: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def slice_fields(lines: DataFrame, col: str, fields: dict[str, tuple[int, int |
     kept = lines.where(line.startswith(prefix)) if prefix else lines
     out = {}
     for name, (first, last, typ) in fields.items():
-        text = F.trim(F.substring(line, first, (last - first + 1) if last else 1 << 20))
+        text = F.trim(F.substring(line, first, last - first + 1) if last else F.substr(line, F.lit(first)))
         out[name] = text if typ == "string" else text.try_cast(typ)
     return kept.withColumns(out)
 
@@ -49,7 +50,7 @@ def parse_station_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     code_text = F.trim(F.substring(line, 1, 17))
     stamp = F.trim(F.substring(line, 18, 23))
-    raw_value = parse_decimal_comma(F.substring(line, 83, 1 << 20))
+    raw_value = parse_decimal_comma(F.substr(line, F.lit(83)))
     value = F.when(raw_value != F.lit(MISSING_VALUE), raw_value)
     code = F.when(code_text.rlike(r"^[+-]?\d+$"), code_text.try_cast("int"))
     return (
@@ -60,5 +61,5 @@ def parse_station_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("reading_ts", F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")))
         .withColumn("parameter", F.trim(F.substring(line, 41, 42)))
         .withColumn("value", value)
-        .withColumn("valid", (F.col("code") == 1) & F.col("value").isNotNull())
+        .withColumn("valid", F.coalesce(F.col("code") == 1, F.lit(False)) & F.col("value").isNotNull())
     )
