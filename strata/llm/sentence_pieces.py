@@ -28,7 +28,7 @@ from strata.llm.words import pieces as small_batches
 MARK = "▁"
 #: A word with the spaces before it, or spaces at the end of a text.
 _WORDS = re.compile(r" *[^ ]+| +")
-BATCH = 1 << 23
+BATCH = 1 << 22
 
 
 def read_vocabulary(model_path: str) -> tuple[tuple[str, ...], tuple[float, ...], tuple[int, ...]]:

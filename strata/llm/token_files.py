@@ -30,7 +30,7 @@ from strata.llm.word_memory import WordMemory
 from strata.llm.words import pieces
 from strata.session import checkpoint_root
 
-SEGMENT, FILE = 1 << 24, 1 << 26
+SEGMENT, FILE = 1 << 22, 1 << 26
 _HEAD = struct.Struct("<4sQqB")
 _WORDS = re.compile(r"[^\t-\r ]+")
 

@@ -15,7 +15,7 @@ class WordMemory:
     At most about ``limit`` words are remembered besides those of one batch.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], pattern: re.Pattern, end: list[int], limit: int = 700_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], pattern: re.Pattern, end: list[int], limit: int = 400_000):
         self.encode_words, self.pattern, self.end, self.limit = encode_words, pattern, end, limit
         self._forget()
 
