@@ -29,6 +29,8 @@ MARK = "▁"
 #: A word with the spaces before it, or spaces at the end of a text.
 _WORDS = re.compile(r" *[^ ]+| +")
 BATCH = 1 << 22
+#: Pairs of pieces whose merging is remembered.
+REMEMBERED = 1 << 20
 
 
 def read_vocabulary(model_path: str) -> tuple[tuple[str, ...], tuple[float, ...], tuple[int, ...]]:
@@ -99,6 +101,8 @@ class PieceSearch:
                     i += 1
                 else:
                     j += 1
+            if len(self.apart) >= REMEMBERED:
+                self.apart.clear()
             self.apart[a, b] = known
         return known
 
