@@ -28,9 +28,15 @@ from strata.llm.words import pieces as small_batches
 MARK = "▁"
 #: A word with the spaces before it, or spaces at the end of a text.
 _WORDS = re.compile(r" *[^ ]+| +")
+#: The same with letters and other characters as words of their own, for vocabularies whose pieces never join them.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PARTS = re.compile(f" *[{_LATIN}]+| *[^ {_LATIN}]+| +")
+_JOINED = re.compile(f"[{_LATIN}][^{_LATIN}]|[^{_LATIN}{MARK}][{_LATIN}]")
 BATCH = 1 << 22
 #: Pairs of pieces whose merging is remembered.
 REMEMBERED = 1 << 20
+#: Lengths that are tried at every character.
+SHORT = (2, 1)
 
 
 def read_vocabulary(model_path: str) -> tuple[tuple[str, ...], tuple[float, ...], tuple[int, ...]]:
@@ -55,10 +61,12 @@ class PieceSearch:
         self.apart: dict[tuple[int, int], bool] = {}
         if merges:
             self._find_splits()
-        #: Length of the longest piece that ends with a character.
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[-1]] = max(len(piece), self.reach.get(piece[-1], 0))
+        #: Lengths of the pieces that end with three characters, longest first.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for piece in sorted((p for p in self.ids if len(p) > 2), key=len, reverse=True):
+            if len(piece) not in (known := self.lengths.get(piece[-3:], ())):
+                self.lengths[piece[-3:]] = (*known, len(piece))
+        self.lengths = {tail: (*known, *SHORT) for tail, known in self.lengths.items()}
 
     def _find_splits(self) -> None:
         """For each piece, what stands at its left and right edge while it is merged, and until which rank."""
@@ -106,6 +114,36 @@ class PieceSearch:
             self.apart[a, b] = known
         return known
 
+    def _merge_on(self, word: str, last: list[int], start: list[int]) -> None:
+        """Add the last piece, and where it starts, of each longer prefix of a word; -1: a character written as bytes."""
+        ids, lengths, apart = self.ids, self.lengths, self.apart
+        for end in range(len(last), len(word) + 1):
+            chosen, begin = -1, end - 1
+            for n in lengths.get(word[end - 3 : end], SHORT) if end > 2 else SHORT:
+                at = end - n
+                if at < 0 or (piece := ids.get(word[at:end])) is None:
+                    continue
+                before = last[at]
+                if before < 0 or (known := apart.get((before, piece))) or (known is None and self._stay_apart(before, piece)):
+                    chosen, begin = piece, at
+                    break
+            last.append(chosen)
+            start.append(begin)
+
+    def _score_on(self, word: str, last: list[int], start: list[int], best: list[float]) -> None:
+        """The same for the pieces with the highest total score, which is kept in ``best``."""
+        for end in range(len(last), len(word) + 1):
+            chosen = (best[end - 1] + self.unknown, -1, end - 1)
+            found = float("-inf")
+            for n in self.lengths.get(word[end - 3 : end], SHORT) if end > 2 else SHORT:
+                piece = self.ids.get(word[end - n : end]) if n <= end else None
+                if piece is not None and best[end - n] + self.scores[piece] > found:
+                    found = best[end - n] + self.scores[piece]
+                    chosen = (found, piece, end - n)
+            best.append(chosen[0])
+            last.append(chosen[1])
+            start.append(chosen[2])
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of words whose spaces are still spaces."""
         out: dict[str, list[int]] = {}
@@ -113,30 +151,24 @@ class PieceSearch:
         last, start, best, before = [-1], [0], [0.0], ""
         for word in marked:
             same = 0
-            while same < min(len(word), len(before)) and word[same] == before[same]:
+            for a, b in zip(word, before):
+                if a != b:
+                    break
                 same += 1
             del last[same + 1 :], start[same + 1 :], best[same + 1 :]
-            for end in range(same + 1, len(word) + 1):
-                # Without a fitting piece the character is written as its bytes.
-                chosen, score = (-1, end - 1), float("-inf")
-                for at in range(max(0, end - self.reach.get(word[end - 1], 0)), end):
-                    piece = self.ids.get(word[at:end])
-                    if piece is None:
-                        continue
-                    if not self.merges:
-                        if best[at] + self.scores[piece] > score:
-                            chosen, score = (piece, at), best[at] + self.scores[piece]
-                    elif at == 0 or last[at] < 0 or self._stay_apart(last[at], piece):
-                        chosen, score = (piece, at), 0.0
-                        break
-                last.append(chosen[0])
-                start.append(chosen[1])
-                best.append(score if chosen[0] >= 0 else best[end - 1] + self.unknown)
+            if self.merges:
+                self._merge_on(word, last, start)
+            else:
+                self._score_on(word, last, start, best)
             ids, end = [], len(word)
             while end:
                 at = start[end]
-                ids[:0] = [last[end]] if last[end] >= 0 else [self.byte_ids[b] for b in word[at:end].encode("utf-8", "replace")]
+                if last[end] >= 0:
+                    ids.append(last[end])
+                else:
+                    ids += [self.byte_ids[b] for b in reversed(word[at:end].encode("utf-8", "replace"))]
                 end = at
+            ids.reverse()
             out[word], before = ids, word
         return [self._with_spaces(w, out) for w in words]
 
@@ -172,7 +204,8 @@ def decode(ids: Iterable[int], table: list[bytes]) -> str:
 def _coder(vocabulary: tuple, merges: bool) -> tuple[WordMemory, list[bytes]]:
     """Encoder and decoding table; tasks that follow each other in a worker process share them."""
     search = PieceSearch(*vocabulary, merges=merges)
-    return WordMemory(search.encode_words, _WORDS, []), search.decoder()
+    words = _WORDS if any(map(_JOINED.search, search.text)) else _PARTS
+    return WordMemory(search.encode_words, words, []), search.decoder()
 
 
 def _code(batches: Iterator[pa.RecordBatch], vocabulary: tuple, merges: bool) -> Iterator[pa.RecordBatch]:
