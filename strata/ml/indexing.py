@@ -22,7 +22,7 @@ from strata.session import checkpoint_root
 def dense_index(values: DataFrame, col: str, idx_col: str) -> DataFrame:
     """(col, idx_col) with idx_col = 0..n-1 over the distinct non-null values of ``col``."""
     checkpoint_root(values.sparkSession)
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct().checkpoint(eager=True)
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct().sortWithinPartitions(col).checkpoint(eager=True)
     sizes = {r["p"]: r["n"] for r in distinct.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = {}, 0
     for p in sorted(sizes):
@@ -41,11 +41,3 @@ def dense_index(values: DataFrame, col: str, idx_col: str) -> DataFrame:
             yield b
 
     return distinct.mapInPandas(number, out_schema)
-
-
-def int_ids(values: DataFrame, col: str, idx_col: str) -> DataFrame:
-    """(col, idx_col): the ids themselves when they all fit 32 bits, else a dense index."""
-    bounds = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if bounds["lo"] is not None and bounds["lo"] >= -(2**31) and bounds["hi"] < 2**31:
-        return values.select(col).where(F.col(col).isNotNull()).distinct().withColumn(idx_col, F.col(col).cast("int"))
-    return dense_index(values, col, idx_col)

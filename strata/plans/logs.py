@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json_text import json_leaves, json_object_texts
 from strata.functions.text import decode_utf8
 from strata.functions.times import epoch_millis_or
-from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import top_k
 from strata.operators.scan import previous_non_null
 from strata.session import read_table, use_utc, work_dir
@@ -150,7 +150,7 @@ def instance_timeline(ev: DataFrame, level: str | None = None) -> DataFrame:
     inst = top[0]["instance"]
     named = F.col("instance") == F.lit(inst)
     requests = e.where(named & F.col("request_id").isNotNull()).select("request_id").distinct()
-    by_request = e.join(broadcast_if_small(requests.withColumn("_r", F.lit(True))), "request_id", "left")
+    by_request = e.join(requests.withColumn("_r", F.lit(True)), "request_id", "left")
     timeline = by_request.where(named | F.col("_r").isNotNull()).select(
         "event_ts",
         "host",
@@ -171,51 +171,25 @@ def instance_timeline(ev: DataFrame, level: str | None = None) -> DataFrame:
     ).orderBy("event_ts", "host", "message")
 
 
-def json_leaves(df: DataFrame, json_col: str, keep: list[str], max_depth: int = 32) -> DataFrame:
-    """Leaf paths and types of JSON objects: one row per (record, path) with type.
+def field_counts(records: DataFrame) -> DataFrame:
+    """(day, path, type, n): how many shipper documents of a day hold a leaf of that path and type."""
+    leaves = records.select(F.to_date(event_time(records)).alias("day"), F.inline(json_leaves("shipper")))
+    return leaves.groupBy("day", "path", "type").agg(F.count(F.lit(1)).alias("n"))
 
-    Objects are walked level by level (object keys joined with '.'); arrays
-    and scalars are leaves, typed string, number, boolean, array or null.
-    Unparsable documents produce no rows.
-    """
-    v = F.try_parse_json(F.col(json_col))
-    level = df.select(*keep, F.lit(None).cast("string").alias("path"), v.alias("v")).where(
-        F.schema_of_variant("v").startswith("OBJECT")
-    )
-    leaves = None
-    for _ in range(max_depth):
-        kids = level.select(
-            *keep, "path", F.explode(F.col("v").cast("map<string,variant>")).alias("k", "cv")
-        ).select(*keep, F.concat_ws(".", "path", "k").alias("path"), F.col("cv").alias("v"), F.schema_of_variant("cv").alias("t"))
-        is_obj = F.col("t").startswith("OBJECT")
-        typ = (
-            F.when(F.col("t").startswith("ARRAY"), "array")
-            .when(F.col("t") == "STRING", "string")
-            .when(F.col("t") == "BOOLEAN", "boolean")
-            .when(F.col("t") == "VOID", "null")
-            .otherwise("number")
-        )
-        found = kids.where(~is_obj).select(*keep, "path", typ.alias("type"))
-        leaves = found if leaves is None else leaves.unionByName(found)
-        level = kids.where(is_obj).select(*keep, "path", "v")
-        if level.limit(1).count() == 0:
-            break
-    return leaves
-
-
-def field_profile(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(path, type, n_docs, first_day) and the number of distinct paths first seen per day."""
-    base = records.select(F.to_date(event_time(records)).alias("day"), "shipper")
-    leaves = json_leaves(base, "shipper", ["day"])
-    profile = leaves.groupBy("path", "type").agg(F.count(F.lit(1)).alias("n_docs"), F.min("day").alias("first_day"))
-    growth = (
-        leaves.groupBy("path").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_paths"))
-    )
-    return profile, growth
+
+def field_profile(counts: DataFrame) -> DataFrame:
+    """(path, type, n_docs, first_day) over all days."""
+    return counts.groupBy("path", "type").agg(F.sum("n").alias("n_docs"), F.min("day").alias("first_day"))
+
+
+def field_growth(counts: DataFrame) -> DataFrame:
+    """(day, n_paths): distinct paths in the documents of each day."""
+    return counts.groupBy("day").agg(F.count_distinct("path").alias("n_paths"))
 
 
 def labels_map(records: DataFrame) -> DataFrame:
-    labels = F.from_json(F.col("shipper"), "struct<labels:map<string,string>>")["labels"]
+    """The labels of each shipper document that has an object of them."""
+    labels = F.map_from_entries(json_object_texts("shipper", F.lit("labels")))
     return records.select(
         "received_at", F.try_element_at(F.col("headers"), F.lit("host")).alias("host"), labels.alias("labels")
     ).where(F.col("labels").isNotNull())
@@ -259,9 +233,11 @@ def instance_trace(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shipper_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    profile, growth = field_profile(_records(spark, base_dir))
-    growth.write.mode("overwrite").parquet(work_dir(spark, "shipper_field_growth"))
-    return profile
+    target = work_dir(spark, "shipper_fields")
+    field_counts(_records(spark, base_dir)).write.parquet(f"{target}/counts")
+    counts = spark.read.parquet(f"{target}/counts")
+    field_growth(counts).write.parquet(f"{target}/growth")
+    return field_profile(counts)
 
 
 def shipper_labels_to_map(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from strata.functions.hashing import hash_draw, hash_split, key_text
 from strata.functions.times import parse_iso_instant
-from strata.ml.indexing import int_ids
+from strata.functions.udfs import register_sql_function
+from strata.ml.indexing import dense_index
+from strata.ml.stages import topic_model
 from strata.operators.profile import INT32_TEXT
 from strata.session import read_table, use_utc, work_dir
 from strata.streaming.core import read_upserts, run_available, table_stream, upsert_sink
@@ -343,6 +345,39 @@ def post_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return sentiment_trend(spark, table_stream(spark, base_dir, "posts"), PipelineModel.load(model_dir), work_dir(spark, "post_sentiment"))
 
 
+def passenger_survival_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival by class, sex and whether passengers are adults, a rule that SQL text calls by name."""
+    register_sql_function(spark, "is_adult", lambda age: (age >= 18).astype("Int32").where(age.notna()), "int")
+    return spark.sql(
+        """
+        SELECT pclass, sex, adult, count(*) AS n_passengers, count_if(survived = 1) AS n_survived,
+               count_if(survived = 1) / count(*) AS survival_rate
+        FROM (SELECT *, is_adult(CAST(age AS DOUBLE)) AS adult FROM {passengers} WHERE survived IS NOT NULL)
+        GROUP BY pclass, sex, adult
+        """,
+        passengers=read_table(spark, base_dir, "passengers"),
+    )
+
+
+SURVIVAL_BY_GROUP_SQL = """
+SELECT pclass, sex, adult, count(*) AS n_passengers, count(*) FILTER (WHERE survived = 1) AS n_survived,
+       count(*) FILTER (WHERE survived = 1) / count(*) AS survival_rate
+FROM (SELECT *, CASE WHEN NOT isnan(age) THEN CAST(age >= 18 AS INTEGER) END AS adult FROM passengers WHERE survived IS NOT NULL)
+GROUP BY pclass, sex, adult
+"""
+
+
+def review_topics(spark: SparkSession, base_dir: str, topics: int = 5, terms: int = 10) -> DataFrame:
+    """The heaviest terms of each topic of the review texts."""
+    texts = read_table(spark, base_dir, "reviews").select("reviewText").where(F.length(F.trim("reviewText")) > 0)
+    model = topic_model("reviewText", k=topics).fit(texts)
+    vocabulary = spark.createDataFrame(list(enumerate(model.stages[-2].vocabulary)), "term_id int, term string")
+    found = model.stages[-1].describeTopics(terms).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
+    return found.join(vocabulary, F.col("t.termIndices") == F.col("term_id")).select(
+        "topic", (F.col("pos") + 1).alias("rank"), "term", F.col("t.termWeights").alias("weight")
+    )
+
+
 # ---- recommender -------------------------------------------------------------------
 
 
@@ -364,8 +399,8 @@ def recommender_fit(spark: SparkSession, ratings: DataFrame, model_dir: str):
     split = rating_split(ratings).cache()
     train = split.where("split = 'train'")
     test = split.where("split = 'test'")
-    users = int_ids(train, "user_id", "u")
-    items = int_ids(train, "movie_id", "i")
+    users = dense_index(train, "user_id", "u")
+    items = dense_index(train, "movie_id", "i")
     model = fit_als(train, users, items)
     model.write().overwrite().save(f"{model_dir}/als")
     users.write.mode("overwrite").parquet(f"{model_dir}/users")
@@ -394,18 +429,31 @@ def recommender_fit_eval(spark: SparkSession, base_dir: str) -> DataFrame:
         split.unpersist()
 
 
-def recommend_top_movies_all_users(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def _ranked(recommendations: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per recommendation with the ids of its user and movie, ranked from 1."""
+    owner, other = ("u", "i") if "u" in recommendations.columns else ("i", "u")
+    found = recommendations.select(owner, F.posexplode("recommendations").alias("pos", "r"))
+    found = found.select(owner, F.col("r")[other].alias(other), (F.col("pos") + 1).alias("rank"), F.col("r.rating").cast("double").alias("score"))
+    return found.join(users, "u").join(items, "i")
+
+
+def _fitted(spark: SparkSession, base_dir: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """The recommender and its numbers of users and movies."""
     model_dir = work_dir(spark, "recommender")
     split, _, _, model = recommender_fit(spark, read_table(spark, base_dir, "ratings"), model_dir)
     split.unpersist()
-    users = spark.read.parquet(f"{model_dir}/users")
-    items = spark.read.parquet(f"{model_dir}/items")
-    recs = model.recommendForAllUsers(n).select("u", F.posexplode("recommendations").alias("pos", "r"))
-    return (
-        recs.join(users, "u")
-        .join(items, F.col("r.i") == items["i"])
-        .select("user_id", (F.col("pos") + 1).cast("int").alias("rank"), "movie_id", F.col("r.rating").cast("double").alias("score"))
-    )
+    return model, spark.read.parquet(f"{model_dir}/users"), spark.read.parquet(f"{model_dir}/items")
+
+
+def recommend_top_movies_all_users(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    model, users, items = _fitted(spark, base_dir)
+    return _ranked(model.recommendForAllUsers(n), users, items).select("user_id", "rank", "movie_id", "score")
+
+
+def recommend_top_users_all_movies(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The users most likely to enjoy each movie."""
+    model, users, items = _fitted(spark, base_dir)
+    return _ranked(model.recommendForAllItems(n), users, items).select("movie_id", "rank", "user_id", "score")
 
 
 NEW_USER_RATINGS = [(1, 5.0), (2, 5.0), (3, 4.0), (4, 1.0), (5, 1.0)]
@@ -417,17 +465,12 @@ def recommend_for_new_user(spark: SparkSession, base_dir: str, user_id: int = 0,
         [(user_id, m, r, 0) for m, r in NEW_USER_RATINGS], "user_id bigint, movie_id bigint, rating double, rated_at bigint"
     )
     everything = ratings.unionByName(mine)
-    users = int_ids(everything, "user_id", "u")
-    items = int_ids(everything, "movie_id", "i")
-    model = fit_als(everything, users, items)
-    me = users.where(F.col("user_id") == user_id).select("u")
-    recs = model.recommendForUserSubset(me, n).select(F.posexplode("recommendations").alias("pos", "r"))
+    users = dense_index(everything, "user_id", "u")
+    items = dense_index(everything, "movie_id", "i")
+    me = users.where(F.col("user_id") == user_id)
+    recs = _ranked(fit_als(everything, users, items).recommendForUserSubset(me.select("u"), n), me, items)
     titles = read_table(spark, base_dir, "movies").select("movie_id", "title")
-    return (
-        recs.join(items, F.col("r.i") == items["i"])
-        .join(titles, "movie_id", "left")
-        .select((F.col("pos") + 1).cast("int").alias("rank"), "movie_id", "title", F.col("r.rating").cast("double").alias("score"))
-    )
+    return recs.join(titles, "movie_id", "left").select("rank", "movie_id", "title", "score")
 
 
 SPLIT_SQL = """

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from strata.operators.changes import apply_changes
-from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import top_k, top_k_per_group
 from strata.session import read_table, use_utc, work_dir
 from strata.sources.documents import BULK_DOC_SCHEMA, parse_titles, read_bulk_pairs, to_bulk, write_bulk
@@ -141,7 +140,7 @@ def rating_date_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    items = broadcast_if_small(parsed_movies(_movies(spark, base_dir)).select("movie_id", "name", "year", "genres"))
+    items = parsed_movies(_movies(spark, base_dir)).select("movie_id", "name", "year", "genres")
     r = _ratings(spark, base_dir)
     return r.join(items, "movie_id", "left").select(
         F.concat_ws("-", F.col("user_id").cast("string"), F.col("movie_id").cast("string")).alias("doc_id"),
@@ -315,3 +314,38 @@ SELECT movie_id,
        json_object('movieId', movie_id, 'title', name, 'year', year, 'genres', genres)::VARCHAR AS document
 FROM p
 """
+
+
+def user_favourite_genres(spark: SparkSession, base_dir: str, min_ratings: int = 5) -> DataFrame:
+    """Each user's best-rated genre among those with enough ratings, as SQL over the two tables."""
+    return spark.sql(
+        """
+        WITH per_movie AS (
+          SELECT user_id, movie_id, count(*) AS n, count(rating) AS n_rated, sum(rating) AS total FROM {ratings} GROUP BY user_id, movie_id
+        ), genres AS (
+          SELECT DISTINCT movie_id, genre FROM {movies} LATERAL VIEW explode(split(genres, '[|]')) AS genre
+          WHERE genre NOT IN ('', '(no genres listed)')
+        ), tastes AS (
+          SELECT user_id, genre, sum(n) AS n_ratings, sum(total) / sum(n_rated) AS mean_rating
+          FROM per_movie JOIN genres USING (movie_id) GROUP BY user_id, genre HAVING sum(n) >= :least
+        )
+        SELECT user_id, best.genre, -best.fewer AS n_ratings, -best.worse AS mean_rating
+        FROM (SELECT user_id, min(struct(-mean_rating AS worse, -n_ratings AS fewer, genre)) AS best FROM tastes GROUP BY user_id)
+        """,
+        args={"least": min_ratings},
+        ratings=_ratings(spark, base_dir),
+        movies=_movies(spark, base_dir),
+    )
+
+
+FAVOURITE_GENRES_SQL = """
+WITH genres AS (
+  SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+), tastes AS (
+  SELECT user_id, genre, count(*) AS n_ratings, avg(rating) AS mean_rating
+  FROM ratings JOIN genres USING (movie_id) WHERE genre NOT IN ('', '(no genres listed)')
+  GROUP BY user_id, genre HAVING count(*) >= 5
+)
+SELECT user_id, genre, n_ratings, mean_rating FROM tastes
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY mean_rating DESC, n_ratings DESC, genre) = 1
+"""

@@ -18,7 +18,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.text import analyzed_terms, words
 from strata.functions.times import parse_iso_instant
-from strata.operators.joins import broadcast_if_small
 from strata.operators.ranking import top_k
 from strata.plans.movie_search import query_terms
 from strata.search.scoring import phrase_matches, phrase_prefix_matches, span_near
@@ -79,8 +78,8 @@ def tf_idf(docs: DataFrame) -> DataFrame:
     per = with_text.select("post_id", F.size("terms").alias("dl"), F.explode("terms").alias("term")).groupBy(
         "post_id", "term"
     ).agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
-    # The vocabulary is broadcast when small; otherwise adaptive execution splits frequent terms.
-    df_t = broadcast_if_small(per.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    # Adaptive execution broadcasts a small vocabulary and splits frequent terms of a large one.
+    df_t = per.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return per.join(df_t, "term").select(
         "post_id",
         "term",
@@ -98,11 +97,11 @@ def rules_table(spark: SparkSession, rules: dict[str, Sequence[str]]) -> DataFra
 def match_rules(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(post_id, rule_id) where every term of the rule occurs in the post.
 
-    Rules are joined to distinct post terms on the term (rules broadcast after
-    a size check), then matched terms are counted per (post, rule).
+    Rules are joined to distinct post terms on the term, then matched terms are
+    counted per (post, rule).
     """
     sizes = rules.groupBy("rule_id").agg(F.count(F.lit(1)).alias("_need"))
-    r = broadcast_if_small(rules.join(sizes, "rule_id"))
+    r = rules.join(sizes, "rule_id")
     pt = docs.select("post_id", F.explode(F.array_distinct("terms")).alias("term"))
     hits = pt.join(r, "term").groupBy("post_id", "rule_id").agg(F.count(F.lit(1)).alias("_n"), F.first("_need").alias("_need"))
     return hits.where(F.col("_n") == F.col("_need")).select("post_id", "rule_id")

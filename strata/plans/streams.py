@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.functions.text import analyzed_terms, words
-from strata.operators.joins import broadcast_if_small
 from strata.plans.logs import ACCEPTED, EVENTS_SQL, events, failures
 from strata.session import read_table, use_utc, work_dir
 from strata.streaming.core import read_upserts, run_available, table_stream, upsert_sink
@@ -131,7 +130,7 @@ def post_keyword_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    movies = broadcast_if_small(read_table(spark, base_dir, "movies"))
+    movies = read_table(spark, base_dir, "movies")
     enriched = enrich_ratings(table_stream(spark, base_dir, "ratings"), movies)
     return append_to_files(spark, enriched, work_dir(spark, "rating_stream"))
 

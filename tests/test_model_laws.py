@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from strata.plans import models
+from strata.plans import halos, models
 from strata.session import read_table
 
 
@@ -51,3 +51,25 @@ def test_recommendations_are_ranked_and_distinct(spark, sf001):
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
     new = models.recommend_for_new_user(spark, sf001).orderBy("rank").collect()
     assert [r["rank"] for r in new] == list(range(1, 11)) and len({r["movie_id"] for r in new}) == 10
+
+
+def test_users_are_ranked_for_each_movie(spark, sf001):
+    rows = models.recommend_top_users_all_movies(spark, sf001).orderBy("movie_id", "rank").collect()
+    per_movie = {}
+    for r in rows:
+        per_movie.setdefault(r["movie_id"], []).append(r)
+    assert max(per_movie) > 2**31
+    for found in per_movie.values():
+        assert [r["rank"] for r in found] == [1, 2, 3, 4, 5]
+        assert len({r["user_id"] for r in found}) == 5
+        assert all(a["score"] >= b["score"] for a, b in zip(found, found[1:]))
+
+
+def test_topics_have_ranked_terms(spark, sf001):
+    rows = models.review_topics(spark, sf001, topics=3, terms=4).orderBy("topic", "rank").collect()
+    assert [(r["topic"], r["rank"]) for r in rows] == [(t, k) for t in range(3) for k in range(1, 5)]
+    assert all(a["weight"] >= b["weight"] for a, b in zip(rows, rows[1:]) if a["topic"] == b["topic"])
+
+
+def test_hosts_from_the_layout_equal_those_of_the_table(spark, sf001):
+    assert sorted(halos.halo_host_layout_scan(spark, sf001).collect()) == sorted(halos.halo_host_selection(spark, sf001).collect())
