@@ -30,7 +30,7 @@ from strata.llm.word_memory import WordMemory
 from strata.llm.words import pieces
 from strata.session import checkpoint_root
 
-SEGMENT, FILE = 1 << 22, 1 << 26
+SEGMENT, FILE = 1 << 23, 1 << 26
 _HEAD = struct.Struct("<4sQqB")
 _WORDS = re.compile(r"[^\t-\r ]+")
 
@@ -46,7 +46,7 @@ def word_encoder(definition: str, end_id: int) -> tuple[WordMemory, int]:
 
     tokenizer = Tokenizer.from_str(definition)
     encode = lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordMemory(encode, _WORDS, [end_id]), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    return WordMemory(encode, _WORDS, [end_id], limit=700_000), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def _segments(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
