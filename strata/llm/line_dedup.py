@@ -4,7 +4,10 @@ Like a log parser's, the tree has a fixed depth: a line goes down by its number
 of tokens and its leading tokens, and the leaf holds its template.  Tokens with
 digits (dates, counters, prices) are variable fields.  In a long line any other
 field may vary too: its two halves are templates of their own, each with the
-other half left open, so a changed name or title does not hide the rest.
+other half left open, so a changed name or title does not hide the rest.  Lines
+long enough to hold a passage of more than 50 tokens also have templates of
+token runs, which start where the least token hash of a window lies.  Equal
+passages have equal runs, whatever stands around them.
 
 A template that occurs in several documents is kept in the first of them, by
 id, and dropped from the others.
@@ -12,17 +15,37 @@ id, and dropped from the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Shorter lines may be equal by chance and are left alone; longer ones also match by halves.
 MIN_TOKENS, LEADING, HALVES_FROM = 5, 2, 16
-
+#: A run starts in any WINDOW places in a row, so equal passages of RUN + WINDOW - 1 = 51 tokens share one.
+RUN, WINDOW = 20, 32
 
 #: A token with a digit; looked for at the start of tokens only and without backtracking.
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _runs(tokens: Column) -> Column:
+    """Keys of the token runs that start at the least hash of each window."""
+    # The low bits hold the place, so the first of equal tokens is the least.
+    least = F.transform(tokens, lambda token, i: F.xxhash64(token).bitwiseAND(F.lit(-(1 << 31))) + i)
+    least = F.slice(least, F.lit(1), F.size(tokens) - RUN + 1)
+    widen = lambda width: lambda x: F.zip_with(x, F.slice(x, F.lit(width + 1), F.size(x)), lambda a, b: F.least(a, b))
+    for k in range(WINDOW.bit_length() - 1):
+        least = _let(least, widen(1 << k))
+    full = F.slice(least, F.lit(1), F.size(tokens) - RUN - WINDOW + 2)
+    return F.transform(F.array_distinct(full), lambda x: F.xxhash64(F.slice(tokens, x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int") + 1, F.lit(RUN))))
+
+
 def _templates(line: Column) -> Column:
     """Keys of the templates that a line belongs to; null for a short line."""
     masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
@@ -32,10 +55,9 @@ def _templates(line: Column) -> Column:
         half = F.floor(n / 2).cast("int")
         leaf = lambda side, part: F.xxhash64(n, F.slice(tokens, 1, LEADING), F.lit(side), part)
         halves = F.array(leaf(1, F.slice(tokens, F.lit(1), half)), leaf(2, F.slice(tokens, half + 1, n)))
-        return F.when(n >= HALVES_FROM, halves).when(n >= MIN_TOKENS, F.array(leaf(0, tokens)))
+        return F.when(n >= RUN + WINDOW - 1, F.concat(halves, _runs(tokens))).when(n >= HALVES_FROM, halves).when(n >= MIN_TOKENS, F.array(leaf(0, tokens)))
 
-    # The lambda's argument is worked out once, however often the leaves use it.
-    return F.get(F.transform(F.array(F.split(F.trim(masked), r"\s+")), leaves), F.lit(0))
+    return _let(F.split(F.trim(masked), r"\s+"), leaves)
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
