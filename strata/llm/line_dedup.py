@@ -10,7 +10,9 @@ token runs, which start where the least token hash of a window lies.  Equal
 passages have equal runs, whatever stands around them.
 
 A template that occurs in several documents is kept in the first of them, by
-id, and dropped from the others.
+id, and dropped from the others.  Lines of a few tokens may be equal by chance:
+they are templates as they stand, digits included, and recur once several
+documents of the whole table hold them.
 """
 
 from __future__ import annotations
@@ -20,13 +22,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Shorter lines may be equal by chance and are left alone; longer ones also match by halves.
+#: Shorter lines recur only if SHORT_DOCS documents hold them; longer ones also match by halves.
 MIN_TOKENS, LEADING, HALVES_FROM = 5, 2, 16
+SHORT_DOCS = 5
 #: A run starts in any WINDOW places in a row, so equal passages of RUN + WINDOW - 1 = 51 tokens share one.
 RUN, WINDOW = 20, 32
 
 #: A token with a digit; looked for at the start of tokens only and without backtracking.
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
+#: A line of one token or more, but fewer than MIN_TOKENS.
+FEW_TOKENS = rf"^\s*+\S++(?:\s++\S++){{0,{MIN_TOKENS - 2}}}+\s*+$"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,8 +51,12 @@ def _runs(tokens: Column) -> Column:
     return F.transform(F.array_distinct(full), lambda x: F.xxhash64(F.slice(tokens, x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int") + 1, F.lit(RUN))))
 
 
+def _short_template(line: Column) -> Column:
+    return F.xxhash64(F.regexp_replace(F.trim(line), r"\s+", " "))
+
+
 def _templates(line: Column) -> Column:
-    """Keys of the templates that a line belongs to; null for a short line."""
+    """Keys of the templates that a line belongs to; null for a blank line."""
     masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
 
     def leaves(tokens: Column) -> Column:
@@ -57,15 +66,18 @@ def _templates(line: Column) -> Column:
         halves = F.array(leaf(1, F.slice(tokens, F.lit(1), half)), leaf(2, F.slice(tokens, half + 1, n)))
         return F.when(n >= RUN + WINDOW - 1, F.concat(halves, _runs(tokens))).when(n >= HALVES_FROM, halves).when(n >= MIN_TOKENS, F.array(leaf(0, tokens)))
 
-    return _let(F.split(F.trim(masked), r"\s+"), leaves)
+    return F.when(line.rlike(FEW_TOKENS), F.array(_short_template(line))).otherwise(_let(F.split(F.trim(masked), r"\s+"), leaves))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, lines)``: the places, from 0, of the lines of a document that an earlier document has too."""
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
-    keyed = lines.select("id", "place", F.explode(_templates(F.col("line"))).alias("template"))
-    first = keyed.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    return keyed.join(first, "template").where("id > first").groupBy("id").agg(F.collect_set("place").alias("lines"))
+    keyed = lines.select("id", "place", F.col("line").rlike(FEW_TOKENS).alias("short"), F.explode(_templates(F.col("line"))).alias("template"))
+    first = keyed.where(~F.col("short")).groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    few = F.array_distinct(F.filter(F.split(text_col, "\n"), lambda line: line.rlike(FEW_TOKENS)))
+    short = docs.select(F.col(id_col).alias("id"), F.explode(few).alias("line")).select("id", _short_template(F.col("line")).alias("template"))
+    common = short.distinct().groupBy("template").agg(F.min("id").alias("first"), F.count("id").alias("held")).where(F.col("held") >= SHORT_DOCS).drop("held")
+    return keyed.join(first.unionByName(common), "template").where("id > first").groupBy("id").agg(F.collect_set("place").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None, spare_copies: bool = False) -> DataFrame:

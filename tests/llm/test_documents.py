@@ -169,12 +169,19 @@ def test_passages_of_more_than_fifty_words_recur(spark):
     own = lambda i, n: " ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(n))
     passages = [prose(40 + i, 51, [w for w in WORDS if w != "7"]) for i in range(12)]
     rows = [(i, f"{own(i, 3 + i)} {p} {own(i, 9)}") for i, p in enumerate(passages)]
-    rows += [(100 + i, f"own line\n{own(12 + i, 40 - 3 * i)} {p} {own(12 + i, 2 * i)}") for i, p in enumerate(passages)]
+    rows += [(100 + i, f"line {i}\n{own(12 + i, 40 - 3 * i)} {p} {own(12 + i, 2 * i)}") for i, p in enumerate(passages)]
     rows += [(200, own(25, 120))]
     got = {r.doc_id: r.dropped for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), count_col="dropped").collect()}
     assert got == {i: int(100 <= i < 200) for i, _ in rows}
 
 
+def test_short_lines_recur_in_several_documents(spark):
+    """A short line goes once five documents hold it; repeats in one document and other numbers do not count."""
+    rows = [(i, f"own{i}\nRead more.\n\npage {i}\n  Read  more. ") for i in range(5)] + [(i, f"Go on.\nGo on.\nitem {i}") for i in range(10, 14)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t if i in (0, 10, 11, 12, 13) else f"own{i}\n\npage {i}" for i, t in rows}
+
+
 def test_pieces_equal_the_library(documents, spark):
     import os
 
