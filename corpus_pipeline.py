@@ -39,8 +39,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep the first document of each group that links of a similarity of 0.8 or more hold together."""
+    return _only(docs, near_duplicates(docs, percent=80).where("kept"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
