@@ -33,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop lines that an earlier document has too; copies of whole documents are left to the next stage."""
-    cleaned = drop_recurring_lines(docs, spare_copies=True)
+    """Drop lines that an earlier document has too, and documents of nothing else; copies of one document are left to the next stage."""
+    cleaned = drop_recurring_lines(docs, count_col="lines_dropped", spare_copies=True).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 #: Shorter lines recur only if SHORT_DOCS documents hold them; longer ones also match by halves.
 MIN_TOKENS, LEADING, HALVES_FROM = 5, 2, 16
 SHORT_DOCS = 5
+#: A copy shares at least this part of the characters that it and its source have together.
+COPY = 0.8
 #: A run starts in any WINDOW places in a row, so equal passages of RUN + WINDOW - 1 = 51 tokens share one.
 RUN, WINDOW = 20, 32
 
@@ -69,33 +71,49 @@ def _templates(line: Column) -> Column:
     return F.when(line.rlike(FEW_TOKENS), F.array(_short_template(line))).otherwise(_let(F.split(F.trim(masked), r"\s+"), leaves))
 
 
-def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, lines)``: the places, from 0, of the lines of a document that an earlier document has too."""
+def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spare_copies: bool = False) -> DataFrame:
+    """``(id, lines)``: the places, from 0, of the lines of a document that an earlier document has too.
+
+    With ``spare_copies``, the lines that a copy has from its source are left out.
+    """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
-    keyed = lines.select("id", "place", F.col("line").rlike(FEW_TOKENS).alias("short"), F.explode(_templates(F.col("line"))).alias("template"))
+    keyed = lines.select("id", "place", F.length("line").alias("size"), F.col("line").rlike(FEW_TOKENS).alias("short"), F.explode(_templates(F.col("line"))).alias("template"))
     first = keyed.where(~F.col("short")).groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     few = F.array_distinct(F.filter(F.split(text_col, "\n"), lambda line: line.rlike(FEW_TOKENS)))
     short = docs.select(F.col(id_col).alias("id"), F.explode(few).alias("line")).select("id", _short_template(F.col("line")).alias("template"))
     common = short.distinct().groupBy("template").agg(F.min("id").alias("first"), F.count("id").alias("held")).where(F.col("held") >= SHORT_DOCS).drop("held")
-    return keyed.join(first.unionByName(common), "template").where("id > first").groupBy("id").agg(F.collect_set("place").alias("lines"))
+    met = keyed.join(first.unionByName(common), "template").where("id > first")
+    if not spare_copies:
+        return met.groupBy("id").agg(F.collect_set("place").alias("lines"))
+
+    size = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
+    by_source = met.groupBy("id", "first").agg(F.collect_set(F.struct("place", "size")).alias("taken"))
+    sources = by_source.select("id", "taken", F.struct(size("taken").alias("size"), "first", "taken").alias("source"))
+    found = sources.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("taken"))).alias("taken"), F.max("source").alias("source"))
+    whole = docs.groupBy(F.col(id_col).alias("id")).agg(F.max(F.length(F.translate(text_col, "\n", ""))).alias("size"))
+    own = whole.join(found, "id", "left").withColumn("own", F.col("size") - F.coalesce(size("taken"), F.lit(0)))
+    of_source = own.select(F.col("id").alias("first"), F.col("own").alias("own_first"))
+    judged = own.where("taken is not null").join(of_source, F.col("source.first") == F.col("first"))
+    # Lines that both have from third documents are dropped from both and do not count.
+    is_copy = F.col("source.size") >= COPY * (F.col("own") + F.col("own_first"))
+    dropped = F.when(is_copy, F.array_except("taken", "source.taken")).otherwise(F.col("taken"))
+    return judged.select("id", F.transform(dropped, lambda x: x["place"]).alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None, spare_copies: bool = False) -> DataFrame:
     """``docs`` without the lines that an earlier document has too; all columns stay.
 
     ``count_col`` names an added column with the number of lines dropped.  With
-    ``spare_copies`` a document half of whose lines or more recur stays whole: it
-    is a copy of a document, which near-duplicate removal finds by its text.  A
-    document all of whose lines recur ends with an empty text.  Null and empty
+    ``spare_copies`` a near copy of one earlier document keeps the lines it has
+    from there, so that near-duplicate removal finds it by its text; lines that
+    both have from other documents go.  A document all of whose lines recur ends with an empty text.  Null and empty
     texts, and rows without an id, stay as they are.  Lines repeated within one
     document only, and rows that share an id, do not count as recurring.
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    found = recurring_lines(docs, id_col, text_col)
+    found = recurring_lines(docs, id_col, text_col, spare_copies)
     met = whole.join(found, F.col("doc")[id_col] == F.col("id"), "left")
     lines = F.split(F.col("doc")[text_col], "\n")
-    if spare_copies:
-        met = met.withColumn("lines", F.when(2 * F.size("lines") < F.size(lines), F.col("lines")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
     text = F.when(F.col("lines").isNull(), F.col("doc")[text_col]).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     out = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]

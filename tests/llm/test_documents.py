@@ -161,7 +161,17 @@ def test_recurring_lines(spark):
     assert got == {1: (want[1], 0), 2: ("second text that stands alone here\nshort line", 2), 3: ("", 1), 4: (want[4], 0), 5: (None, 0), 6: ("", 0), None: (want[None], 0)}
     assert drop_recurring_lines(docs).columns == docs.columns
     spared = {r.doc_id: r.text for r in drop_recurring_lines(docs, spare_copies=True).collect()}
-    assert spared == want  # two of four lines, and one of one, recur
+    assert spared == {i: t for i, (t, _) in got.items()}  # half of the lines of 2 and all of 3 recur, but neither is a copy
+
+
+def test_only_copies_of_one_document_keep_recurring_lines(spark):
+    notice = "all of this may be read by anyone"
+    body = [prose(60 + i, 12) for i in range(10)]
+    page = f"{notice}\nsomething short of its own here\n{notice}"
+    rows = [(1, f"{notice}\n{prose(80, 30)}"), (2, "\n".join([*body, notice])), (3, "\n".join([*body[:9], "one line was changed", notice])), (4, page), (5, "\n".join(body[:3]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs, spare_copies=True).collect()}
+    assert got == {1: rows[0][1], 2: "\n".join(body), 3: "\n".join([*body[:9], "one line was changed"]), 4: "something short of its own here", 5: ""}
 
 
 def test_passages_of_more_than_fifty_words_recur(spark):
