@@ -13,6 +13,8 @@ from strata.llm.language_id import identify_language
 from strata.llm.language_model import score_texts
 from strata.llm.line_dedup import drop_recurring_lines
 from strata.llm.near_dedup import near_duplicates
+from strata.llm.packing import Capacity, pack_documents
+from strata.llm.phrases import collocations
 from strata.llm.sentence_pieces import encode_pieces
 from strata.llm.token_files import read_token_index, write_tokens
 from strata.llm.url_rules import apply_url_rules
@@ -99,3 +101,14 @@ def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = N
     """SentencePiece ids of every document, and the text decoded from them."""
     model = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(read_table(spark, tables, "documents"), str(model))
+
+
+def document_packing(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every document, or of its pieces, in training sequences of 4096 tokens."""
+    definition = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return pack_documents(read_table(spark, tables, "documents"), definition, 1, Capacity(4096)).withColumnRenamed("id", "doc_id")
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than chance has it."""
+    return collocations(read_table(spark, tables, "documents"), least=100, top=2000)
