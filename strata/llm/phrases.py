@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than chance has it.
 
-Phrases are counted in three passes over the texts: single words, pairs, longer
-phrases.  A phrase can only be frequent if the shorter ones in it are, so each
-pass skips what the one before found to be rare.  What it found is sent to the
-tasks as a bit filter of fixed size; when that fills up, more phrases are
-counted, with the same result.
+A phrase can only be frequent if the words and pairs in it are.  So one pass
+over the texts counts the words, a second one pairs of frequent words, by their
+hashes only, and the third one phrases of such pairs.  What a pass found is sent
+to the next one's tasks as a bit filter of fixed size; when that fills up, more
+phrases are counted, with the same result.
 
 Within a task, phrases are counted in a trie over word numbers.  Its top level
 has a node for each first word; a node holds the rest of its phrases in a hash
@@ -153,23 +153,8 @@ def _windows(texts: list[bytes]) -> Iterator[list[bytes]]:
         at = end
 
 
-def _starts(trie: PhraseTrie, numbers: np.ndarray, pairs: np.ndarray | None, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """``n`` and the places where ``n`` words in a row may be a frequent phrase."""
-    joined = (numbers[:-1] > 0) & (numbers[1:] > 0)
-    if pairs is None:
-        yield 2, np.flatnonzero(joined)
-        return
-    at = np.flatnonzero(joined)
-    hashes = np.array(trie.hashes, _U)
-    cells = _pair_hash(hashes[numbers[at]], hashes[numbers[at + 1]]) >> _U(64 - FILTER_BITS)
-    joined[at] = pairs[cells.astype(np.int64)]
-    run = joined
-    for n in range(3, longest + 1):
-        run = run[:-1] & joined[n - 2 :]
-        yield n, np.flatnonzero(run)
-
-
-def _runs(batches: Iterator[pa.RecordBatch], words: np.ndarray | None, pairs: np.ndarray | None, longest: int) -> Iterator[pa.RecordBatch]:
+def _numbered(batches: Iterator[pa.RecordBatch], words: np.ndarray | None) -> Iterator[tuple[dict[str, PhraseTrie], PhraseTrie, np.ndarray]]:
+    """All tries of a task, and for each window of text its language's trie and the numbers of its words."""
     tries: dict[str, PhraseTrie] = {}
     for batch in pieces(batches, "text", WINDOW):
         by_lang = defaultdict(list)
@@ -178,47 +163,87 @@ def _runs(batches: Iterator[pa.RecordBatch], words: np.ndarray | None, pairs: np
         for lang, texts in by_lang.items():
             trie = tries.setdefault(lang, PhraseTrie(lang, words))
             for found in _windows(texts):
-                numbers = trie.number(found)
-                if words is None:
-                    trie.add_words(numbers)
-                elif len(numbers) > 1:
-                    for n, starts in _starts(trie, numbers, pairs, longest):
-                        trie.add_phrases(numbers, starts, n)
-                if sum(t.size for t in tries.values()) > FULL:
-                    fullest = max(tries.values(), key=lambda t: t.size)
-                    # Once the words themselves take the room, they are given up too.
-                    yield from fullest.all() if len(fullest.numbers) > FULL // 4 else fullest.spill(0.5)
+                yield tries, trie, trie.number(found)
+
+
+def _pairs_at(trie: PhraseTrie, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two words in a row may be frequent, and the hash of that pair."""
+    at = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+    hashes = np.array(trie.hashes, _U)
+    return at, _pair_hash(hashes[numbers[at]], hashes[numbers[at + 1]])
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count pairs by the leading half of their hashes; pairs that share it count together."""
+    keys, counts = np.zeros(0, _U), np.zeros(0, np.int64)
+    batch = lambda: pa.RecordBatch.from_arrays([pa.array((keys << _U(32)).view(np.int64)), pa.array(counts)], ["key", "n"])
+    waiting = []
+    for tries, trie, numbers in _numbered(batches, words):
+        waiting.append(_pairs_at(trie, numbers)[1] >> _U(32))
+        if sum(map(len, waiting)) > FULL:
+            keys, counts = _merged(keys, counts, waiting)
+            waiting = []
+            if len(keys) > 4 * FULL:
+                yield batch()
+                keys, counts = keys[:0], counts[:0]
+        if len(trie.numbers) > FULL:
+            trie.forget()
+    keys, counts = _merged(keys, counts, waiting)
+    yield batch()
+
+
+def _merged(keys: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    new, times = np.unique(np.concatenate([keys[:0], *more]), return_counts=True)
+    both = np.concatenate([keys, new])
+    order = np.argsort(both, kind="stable")
+    both, amounts = both[order], np.concatenate([counts, times])[order]
+    first = np.flatnonzero(np.diff(both, prepend=both[:1] + _U(1)))
+    return both[first], np.add.reduceat(amounts, first) if len(first) else amounts
+
+
+def _runs(batches: Iterator[pa.RecordBatch], words: np.ndarray | None, pairs: np.ndarray | None, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of single words; or, given filters of frequent words and pairs, of phrases."""
+    tries: dict[str, PhraseTrie] = {}
+    for tries, trie, numbers in _numbered(batches, words):
+        if pairs is None:
+            trie.add_words(numbers)
+        else:
+            at, hashes = _pairs_at(trie, numbers)
+            joined = np.zeros(len(numbers), bool)
+            joined[at] = pairs[(hashes >> _U(64 - FILTER_BITS)).astype(np.int64)]
+            run = joined
+            for n in range(2, longest + 1):
+                trie.add_phrases(numbers, np.flatnonzero(run), n)
+                run = run[:-1] & joined[n - 1 :]
+        if sum(t.size for t in tries.values()) > FULL:
+            fullest = max(tries.values(), key=lambda t: t.size)
+            # Once the words themselves take the room, they are given up too.
+            yield from fullest.all() if len(fullest.numbers) > FULL // 4 else fullest.spill(0.5)
     for trie in tries.values():
         yield from trie.all()
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of words and pairs, as the filters of the next pass look them up."""
+    """Hashes of words, as the filter of the next pass looks them up."""
     for batch in batches:
-        keys = []
-        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
-            words = np.array([_word_hash(lang, w.encode()) for w in phrase.split(" ")], _U)
-            keys.append(words[0] if len(words) == 1 else _pair_hash(words[:1], words[1:])[0])
+        keys = [_word_hash(lang, word.encode()) for lang, word in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())]
         yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, _U).view(np.int64))], ["key"])
 
 
 def count_phrases(texts: DataFrame, least: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all phrases of one to ``longest`` words with ``n >= least``; and ``(lang, n_words)``, all words of a language.
 
-    ``texts`` has the columns ``lang`` and ``text``.  Both results are stored tables.
+    ``texts`` has the columns ``lang`` and ``text``.
     """
-    def counted(words=None, pairs=None) -> DataFrame:
-        runs = texts.select("lang", "text").mapInArrow(lambda b: _runs(b, words, pairs, longest), _RUN)
-        return runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-    filled = lambda frequent: bit_filter(frequent.select("lang", "phrase").mapInArrow(_hashed, "key bigint"))
+    texts = texts.select("lang", "text")
     checkpoint_root(texts.sparkSession)
-    every_word = counted().checkpoint()
-    single = every_word.where(F.col("n") >= least)
-    words = filled(single)
-    double = counted(words).where(F.col("n") >= least).checkpoint()
-    longer = counted(words, filled(double)).where(F.col("n") >= least)
-    return single.unionByName(double).unionByName(longer).checkpoint(), every_word.groupBy("lang").agg(F.sum("n").alias("n_words"))
+    enough, total = F.col("n") >= least, F.sum("n").alias("n")
+    every_word = texts.mapInArrow(lambda b: _runs(b, None, None, longest), _RUN).groupBy("lang", "phrase").agg(total).checkpoint()
+    single = every_word.where(enough)
+    words = bit_filter(single.select("lang", "phrase").mapInArrow(_hashed, "key bigint"))
+    pairs = bit_filter(texts.mapInArrow(lambda b: _pair_counts(b, words), "key bigint, n bigint").groupBy("key").agg(total).where(enough))
+    phrases = texts.mapInArrow(lambda b: _runs(b, words, pairs, longest), _RUN).groupBy("lang", "phrase").agg(total)
+    return single.unionByName(phrases.where(enough)).checkpoint(), every_word.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
 
 def collocations(docs: DataFrame, least: int, top: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:

@@ -66,7 +66,7 @@ def test_a_small_trie_bursts_and_spills_without_loss(monkeypatch):
     rows = texts()[:100]
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(rows), "text": rows})
     found, runs = Counter(), 0
-    for words, pairs in [(None, None), (everything, None), (everything, everything)]:
+    for words, pairs in [(None, None), (everything, everything)]:
         for run in phrases._runs(iter([batch]), words, pairs, 5):
             runs += 1
             texts_of_run = run.column("phrase").to_pylist()
@@ -75,3 +75,15 @@ def test_a_small_trie_bursts_and_spills_without_loss(monkeypatch):
                 found[phrase] += n
     want = Counter(" ".join(p) for t in rows for p in count(t))
     assert found == want and runs > 12
+
+
+def test_pairs_are_counted_by_their_hashes(monkeypatch):
+    monkeypatch.setattr(phrases, "FULL", 50)
+    rows = texts()[:100]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(rows), "text": rows})
+    found = Counter()
+    for part in phrases._pair_counts(iter([batch]), np.ones(1 << phrases.FILTER_BITS, bool)):
+        for key, n in zip(part.column("key").to_pylist(), part.column("n").to_pylist()):
+            found[key] += n
+    want = Counter(p for t in rows for p in count(t) if len(p) == 2)
+    assert sorted(found.values()) == sorted(want.values())
