@@ -80,6 +80,12 @@ def search_multi_match(spark: SparkSession, base_dir: str, q: str = "drama river
     return best_field(_multi(_docs(spark, base_dir), q), "movie_id")
 
 
+def search_combined_fields(spark: SparkSession, base_dir: str, q: str = "drama river") -> DataFrame:
+    """Movies ranked as if name and genres were one field, with the term statistics of both together."""
+    docs = _docs(spark, base_dir).select("movie_id", F.concat("name_terms", "genre_terms").alias("terms"))
+    return bm25(docs, "movie_id", "terms", query_terms(q))
+
+
 def search_dis_max(spark: SparkSession, base_dir: str, q: str = "drama river", tie_breaker: float = 0.3) -> DataFrame:
     return best_field(_multi(_docs(spark, base_dir), q), "movie_id", tie_breaker).select("movie_id", "score")
 
@@ -310,6 +316,8 @@ SELECT coalesce(n.movie_id, gs.movie_id) AS movie_id, greatest(coalesce(n.score,
 FROM n FULL OUTER JOIN gs ON n.movie_id = gs.movie_id
 """
 
+COMBINED_FIELDS_SQL = _DOCS + _bm25_cte("m", "list_concat(name_terms, genre_terms)", ["drama", "river"]) + "\nSELECT movie_id, score FROM m"
+
 DIS_MAX_SQL = _DOCS + _bm25_cte("n", "name_terms", ["drama", "river"]) + ",\n" + _bm25_cte("gs", "genre_terms", ["drama", "river"]) + """
 SELECT coalesce(n.movie_id, gs.movie_id) AS movie_id,
        greatest(coalesce(n.score, 0), coalesce(gs.score, 0))
