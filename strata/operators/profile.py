@@ -3,122 +3,64 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from strata.operators.positions import rows_at
+
 
 def _rank(p: float, n: int) -> int:
     """1-based rank of the smallest value with at least a share ``p`` of values <= it."""
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
+def values_at(df: DataFrame, cols: Sequence[str], places: Callable[[int], Sequence[int]], counts: dict[str, int] | None = None) -> dict[str, dict[int, float]]:
+    """The values at ``places(number of values)`` of each column in ascending order, counted from 0; nulls are left out.
+
+    All columns are sorted together by range, and only the values asked for reach
+    the driver.  ``counts`` (non-null values per column) saves a pass when known.
+    """
+    if counts is None:
+        row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+        counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
+    first = dict(zip(cols, accumulate((counts[c] for c in cols), initial=0)))
+    wanted = {first[c] + k: (c, k) for c in cols for k in places(counts[c])}
+    if not wanted:
+        return {c: {} for c in cols}
+    pairs = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)])
+    values = df.select(F.inline(pairs)).where(F.col("x").isNotNull())
+    found: dict[str, dict[int, float]] = {c: {} for c in cols}
+    for row in rows_at(values, ["column", "x"], lambda n: list(wanted)).collect():
+        c, k = wanted[row["place"]]
+        found[c][k] = row["x"]
+    return found
+
+
 def exact_quantiles(
-    df: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    max_exact: int = 50_000,
-    accuracy: int = 10_000,
-    max_rounds: int = 8,
-    counts: dict[str, int] | None = None,
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], counts: dict[str, int] | None = None
 ) -> dict[str, dict[float, float | None]]:
-    """Discrete quantiles: for each p the smallest value v with share >= p of values <= v.
+    """Discrete quantiles: for each p the smallest value v with share >= p of values <= v; null without values.
 
-    Exact without sorting or collecting the column: while a bracket around
-    the target rank holds more than ``max_exact`` values it is narrowed with
-    an approximate quantile pass plus a verifying count pass; the final
-    bracket's distinct values and counts (bounded) are ranked exactly.
-    ``counts`` (non-null, non-NaN values per column) saves a pass when known.
+    Nulls and NaN are left out.  ``counts`` (the other values per column) saves a
+    pass when known.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in cols])
-        ).alias("s")
-    ).select("s.c", "s.x").where(F.col("x").isNotNull() & ~F.isnan("x"))
-
+    numbers = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
     if counts is None:
-        counts_row = long.agg(*[F.count_if(F.col("c") == c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-        counts = {c: counts_row[f"n{i}"] for i, c in enumerate(cols)}
-    n_by_col = counts
+        row = numbers.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+        counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
+    found = values_at(numbers, cols, lambda n: [_rank(p, n) - 1 for p in probs] if n else [], counts)
+    return {c: {p: found[c][_rank(p, counts[c]) - 1] if counts[c] else None for p in probs} for c in cols}
 
-    # Bracket per target: [lo, hi] (None = open), values below lo, values inside.
-    state = {}
-    for c in cols:
-        for p in probs:
-            n = n_by_col[c]
-            if n == 0:
-                continue
-            state[(c, p)] = {"k": _rank(p, n), "lo": None, "hi": None, "below": 0, "size": n, "acc": accuracy}
-    answers: dict[tuple[str, float], float] = {}
-
-    def inside(c: str, s: dict) -> F.Column:
-        cond = F.col("c") == c
-        if s["lo"] is not None:
-            cond = cond & (F.col("x") >= s["lo"])
-        if s["hi"] is not None:
-            cond = cond & (F.col("x") <= s["hi"])
-        return cond
-
-    for _ in range(max_rounds):
-        pending = [t for t, s in state.items() if t not in answers and s["size"] > max_exact]
-        if not pending:
-            break
-        approx_exprs = []
-        for i, (c, p) in enumerate(pending):
-            s = state[(c, p)]
-            inner = (s["k"] - s["below"]) / s["size"]
-            margin = 3.0 / s["acc"]
-            lo_p, hi_p = max(0.0, inner - margin), min(1.0, inner + margin)
-            approx_exprs.append(
-                F.percentile_approx(F.when(inside(c, s), F.col("x")), F.array(F.lit(lo_p), F.lit(hi_p)), s["acc"]).alias(
-                    f"a{i}"
-                )
-            )
-        approx = long.agg(*approx_exprs).first()
-        count_exprs = []
-        for i, (c, p) in enumerate(pending):
-            a, b = approx[f"a{i}"]
-            s = state[(c, p)]
-            base = inside(c, s)
-            count_exprs += [
-                F.count_if(base & (F.col("x") < a)).alias(f"lt{i}"),
-                F.count_if(base & (F.col("x") <= b)).alias(f"le{i}"),
-                F.count_if(base & (F.col("x") >= a) & (F.col("x") <= b)).alias(f"in{i}"),
-            ]
-        counted = long.agg(*count_exprs).first()
-        for i, (c, p) in enumerate(pending):
-            a, b = approx[f"a{i}"]
-            s = state[(c, p)]
-            lt, le, cnt = counted[f"lt{i}"], counted[f"le{i}"], counted[f"in{i}"]
-            if s["below"] + lt < s["k"] <= s["below"] + le:
-                if a == b:
-                    answers[(c, p)] = a
-                s.update(lo=a, hi=b, below=s["below"] + lt, size=cnt)
-            else:
-                s["acc"] = min(s["acc"] * 10, 10_000_000)
-
-    final = [t for t in state if t not in answers]
-    if final:
-        cond = None
-        for c, p in final:
-            part = inside(c, state[(c, p)])
-            cond = part if cond is None else (cond | part)
-        value_counts = long.where(cond).groupBy("c", "x").count().collect()
-        by_col: dict[str, list[tuple[float, int]]] = {}
-        for row in value_counts:
-            by_col.setdefault(row["c"], []).append((row["x"], row["count"]))
-        for c, p in final:
-            s = state[(c, p)]
-            seen = s["below"]
-            for x, cnt in sorted(v for v in by_col.get(c, []) if (s["lo"] is None or v[0] >= s["lo"]) and (s["hi"] is None or v[0] <= s["hi"])):
-                seen += cnt
-                if seen >= s["k"]:
-                    answers[(c, p)] = x
-                    break
-    return {c: {p: answers.get((c, p)) for p in probs} for c in cols}
+
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Median of each column, the mean of the two middle values of an even number; null without values."""
+    found = values_at(df, cols, lambda n: [(n - 1) // 2, n // 2] if n else [])
+    return {c: (min(v.values()) + max(v.values())) / 2 if v else None for c, v in found.items()}
 
 
 SUMMARY_SCHEMA = StructType(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import analyzed_terms, words
 from strata.operators.changes import apply_changes
 from strata.operators.kmeans import assign_clusters, kmeans
-from strata.operators.profile import cast_profile, exact_quantiles, null_profile
+from strata.operators.profile import cast_profile, exact_medians, exact_quantiles, null_profile
 from strata.operators.ranking import page, top_k_per_group
 from strata.search.scoring import phrase_matches, phrase_prefix_matches, span_near, wildcard_regex
 from strata.sources.fixed_width import parse_station_lines
@@ -22,19 +22,26 @@ def brute_quantile(values, p):
     return xs[k - 1]
 
 
-def test_exact_quantiles_narrowing_matches_sorting(spark):
+def test_exact_quantiles_match_sorting(spark):
     rng = random.Random(7)
     # Heavy duplicates and a hot value make rank brackets uneven.
     vals = [rng.choice([1.0, 2.0, 2.0, 3.5]) if i % 3 == 0 else rng.gauss(0, 10) for i in range(5000)]
     vals += [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     probs = [0.0001, 0.025, 0.25, 0.5, 0.75, 0.975, 1.0]
-    got = exact_quantiles(df, ["x"], probs, max_exact=50, accuracy=100)["x"]
+    got = exact_quantiles(df, ["x"], probs)["x"]
     clean = [v for v in vals if v is not None and not math.isnan(v)]
     for p in probs:
         assert got[p] == brute_quantile(clean, p), p
 
 
+def test_exact_medians_of_several_columns(spark):
+    """Odd, even, tied, single and missing values."""
+    rows = [(1.0, 5.0, 2.0, None, None), (4.0, 5.0, None, None, 3.0), (2.0, 5.0, 1.0, None, None), (None, 7.0, None, None, None), (9.5, 1.0, None, None, None)]
+    got = exact_medians(spark.createDataFrame(rows, "a double, b double, c double, d double, e double"), list("abcde"))
+    assert got == {"a": 3.0, "b": 5.0, "c": 1.5, "d": None, "e": 3.0}
+
+
 def test_exact_quantiles_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5])["x"][0.5] is None
