@@ -2,12 +2,15 @@
 
 Like a log parser's, the tree has a fixed depth: a line goes down by its number
 of tokens and its leading tokens, and the leaf holds its template.  Tokens with
-digits (dates, counters, prices) are variable fields.  In a long line any other
-field may vary too: its two halves are templates of their own, each with the
-other half left open, so a changed name or title does not hide the rest.  Lines
-long enough to hold a passage of more than 50 tokens also have templates of
-token runs, which start where the least token hash of a window lies.  Equal
-passages have equal runs, whatever stands around them.
+digits (dates, counters, prices) are variable fields.  From some length on any
+other field may vary too: the two halves of a line are templates of their own,
+each with the other half left open, so a changed name or title does not hide the
+rest.
+
+Long lines, which may be whole documents, hold more than one text.  They have
+templates of token runs, which start where the least token hash of a window
+lies.  Equal passages have equal runs, whatever stands around them, and only the
+runs are cut out: the line's own words stay.
 
 A template that occurs in several documents is kept in the first of them, by
 id, and dropped from the others.  Lines of a few tokens may be equal by chance:
@@ -22,18 +25,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import work_dir
+
 #: Shorter lines recur only if SHORT_DOCS documents hold them; longer ones also match by halves.
 MIN_TOKENS, LEADING, HALVES_FROM = 5, 2, 16
 SHORT_DOCS = 5
-#: A copy shares at least this part of the characters that it and its source have together.
+#: A copy shares at least this part of the tokens that it and its source have together.
 COPY = 0.8
-#: A run starts in any WINDOW places in a row, so equal passages of RUN + WINDOW - 1 = 51 tokens share one.
-RUN, WINDOW = 20, 32
+#: A run starts in any WINDOW places in a row, so equal passages of RUN + WINDOW - 1 tokens share one, and less than WINDOW tokens of a passage stay at either end.
+RUN, WINDOW = 20, 16
+LONG = RUN + WINDOW - 1
 
 #: A token with a digit; looked for at the start of tokens only and without backtracking.
 VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 #: A line of one token or more, but fewer than MIN_TOKENS.
 FEW_TOKENS = rf"^\s*+\S++(?:\s++\S++){{0,{MIN_TOKENS - 2}}}+\s*+$"
+#: Place of a template that stands for its whole line.
+WHOLE = -1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -41,80 +49,111 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _template(at: Column, size: Column, key: Column) -> Column:
+    """Where a template lies in its line, how many tokens it counts for, and its key."""
+    return F.struct(at.cast("int").alias("at"), size.cast("int").alias("size"), key.alias("template"))
+
+
 def _runs(tokens: Column) -> Column:
-    """Keys of the token runs that start at the least hash of each window."""
+    """Templates of the token runs that start at the least hash of each window."""
     # The low bits hold the place, so the first of equal tokens is the least.
     least = F.transform(tokens, lambda token, i: F.xxhash64(token).bitwiseAND(F.lit(-(1 << 31))) + i)
     least = F.slice(least, F.lit(1), F.size(tokens) - RUN + 1)
     widen = lambda width: lambda x: F.zip_with(x, F.slice(x, F.lit(width + 1), F.size(x)), lambda a, b: F.least(a, b))
     for k in range(WINDOW.bit_length() - 1):
         least = _let(least, widen(1 << k))
-    full = F.slice(least, F.lit(1), F.size(tokens) - RUN - WINDOW + 2)
-    return F.transform(F.array_distinct(full), lambda x: F.xxhash64(F.slice(tokens, x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int") + 1, F.lit(RUN))))
-
-
-def _short_template(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(F.trim(line), r"\s+", " "))
+    full = F.slice(least, F.lit(1), F.size(tokens) - LONG + 1)
+    places = F.transform(F.array_distinct(full), lambda x: x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    return F.transform(places, lambda at: _template(at, F.lit(WINDOW // 2), F.xxhash64(F.slice(tokens, at + 1, F.lit(RUN)))))
 
 
 def _templates(line: Column) -> Column:
-    """Keys of the templates that a line belongs to; null for a blank line."""
+    """Templates that a line belongs to; null for a blank line."""
     masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
 
     def leaves(tokens: Column) -> Column:
         n = F.size(tokens)
         half = F.floor(n / 2).cast("int")
-        leaf = lambda side, part: F.xxhash64(n, F.slice(tokens, 1, LEADING), F.lit(side), part)
+        leaf = lambda side, part, size=n: _template(F.lit(WHOLE), size, F.xxhash64(n, F.slice(tokens, 1, LEADING), F.lit(side), part))
         halves = F.array(leaf(1, F.slice(tokens, F.lit(1), half)), leaf(2, F.slice(tokens, half + 1, n)))
-        return F.when(n >= RUN + WINDOW - 1, F.concat(halves, _runs(tokens))).when(n >= HALVES_FROM, halves).when(n >= MIN_TOKENS, F.array(leaf(0, tokens)))
+        # The runs of a long line count for its tokens already.
+        long = F.concat(F.array(leaf(0, tokens, F.lit(0))), _runs(tokens))
+        return F.when(n >= LONG, long).when(n >= HALVES_FROM, halves).when(n >= MIN_TOKENS, F.array(leaf(0, tokens)))
 
-    return F.when(line.rlike(FEW_TOKENS), F.array(_short_template(line))).otherwise(_let(F.split(F.trim(masked), r"\s+"), leaves))
+    short = _template(F.lit(WHOLE), F.lit(1), F.xxhash64(F.regexp_replace(F.trim(line), r"\s+", " ")))
+    return F.when(line.rlike(FEW_TOKENS), F.array(short)).otherwise(_let(F.split(F.trim(masked), r"\s+"), leaves))
 
 
-def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spare_copies: bool = False) -> DataFrame:
-    """``(id, lines)``: the places, from 0, of the lines of a document that an earlier document has too.
+def recurring_parts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", spare_copies: bool = False) -> DataFrame:
+    """``(id, parts)``: ``line`` and ``at`` of what an earlier document has too.
 
-    With ``spare_copies``, the lines that a copy has from its source are left out.
+    ``at`` is the first token of a run, or ``WHOLE`` for the line as a whole; lines
+    and tokens count from 0.  With ``spare_copies``, what a copy has from its source
+    is left out.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
-    keyed = lines.select("id", "place", F.length("line").alias("size"), F.col("line").rlike(FEW_TOKENS).alias("short"), F.explode(_templates(F.col("line"))).alias("template"))
-    first = keyed.where(~F.col("short")).groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    few = F.array_distinct(F.filter(F.split(text_col, "\n"), lambda line: line.rlike(FEW_TOKENS)))
-    short = docs.select(F.col(id_col).alias("id"), F.explode(few).alias("line")).select("id", _short_template(F.col("line")).alias("template"))
-    common = short.distinct().groupBy("template").agg(F.min("id").alias("first"), F.count("id").alias("held")).where(F.col("held") >= SHORT_DOCS).drop("held")
-    met = keyed.join(first.unionByName(common), "template").where("id > first")
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "line_templates")
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
+    # Stored, as making the templates is most of the work and each is looked at twice.
+    lines.select("id", "line", F.col("text").rlike(FEW_TOKENS).alias("short"), F.inline(_templates(F.col("text")))).write.parquet(f"{path}/all")
+    keyed = spark.read.parquet(f"{path}/all")
+    first = keyed.where("not short").groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    held = keyed.where("short").select("id", "template").distinct().groupBy("template")
+    common = held.agg(F.min("id").alias("first"), F.count("id").alias("held")).where(F.col("held") >= SHORT_DOCS).drop("held")
+    # Stored as well: Spark can only split a frequent template over tasks if neither side of the join is an aggregate.
+    first.unionByName(common).write.parquet(f"{path}/recurring")
+    met = keyed.join(spark.read.parquet(f"{path}/recurring"), "template").where("id > first")
     if not spare_copies:
-        return met.groupBy("id").agg(F.collect_set("place").alias("lines"))
+        return met.groupBy("id").agg(F.collect_set(F.struct("line", "at")).alias("parts"))
 
-    size = lambda lines: F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
-    by_source = met.groupBy("id", "first").agg(F.collect_set(F.struct("place", "size")).alias("taken"))
+    size = lambda parts: F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
+    by_source = met.groupBy("id", "first").agg(F.collect_set(F.struct("line", "at", "size")).alias("taken"))
     sources = by_source.select("id", "taken", F.struct(size("taken").alias("size"), "first", "taken").alias("source"))
     found = sources.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("taken"))).alias("taken"), F.max("source").alias("source"))
-    whole = docs.groupBy(F.col(id_col).alias("id")).agg(F.max(F.length(F.translate(text_col, "\n", ""))).alias("size"))
+    # The halves of a line have equal places, and count once.
+    whole = keyed.where(F.col("id").isNotNull()).groupBy("id", "line", "at").agg(F.max("size").alias("size")).groupBy("id").agg(F.sum("size").alias("size"))
     own = whole.join(found, "id", "left").withColumn("own", F.col("size") - F.coalesce(size("taken"), F.lit(0)))
     of_source = own.select(F.col("id").alias("first"), F.col("own").alias("own_first"))
     judged = own.where("taken is not null").join(of_source, F.col("source.first") == F.col("first"))
-    # Lines that both have from third documents are dropped from both and do not count.
+    # What both have from third documents is dropped from both and does not count.
     is_copy = F.col("source.size") >= COPY * (F.col("own") + F.col("own_first"))
     dropped = F.when(is_copy, F.array_except("taken", "source.taken")).otherwise(F.col("taken"))
-    return judged.select("id", F.transform(dropped, lambda x: x["place"]).alias("lines"))
+    return judged.select("id", F.transform(dropped, lambda x: F.struct(x["line"].alias("line"), x["at"].alias("at"))).alias("parts"))
+
+
+def _without_runs(line: Column, starts: Column) -> Column:
+    """A line without the ``RUN`` tokens from each of the sorted ``starts``."""
+    def kept(tokens: Column) -> Column:
+        first = F.concat(F.array(F.lit(0)), F.transform(starts, lambda at: at + RUN))
+        last = F.concat(starts, F.array(F.size(tokens)))
+        between = F.zip_with(first, last, lambda a, b: F.slice(tokens, a + 1, F.greatest(b - a, F.lit(0))))
+        return F.array_join(F.flatten(between), " ")
+
+    return _let(F.split(F.trim(line), r"\s+"), kept)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None, spare_copies: bool = False) -> DataFrame:
-    """``docs`` without the lines that an earlier document has too; all columns stay.
-
-    ``count_col`` names an added column with the number of lines dropped.  With
-    ``spare_copies`` a near copy of one earlier document keeps the lines it has
-    from there, so that near-duplicate removal finds it by its text; lines that
-    both have from other documents go.  A document all of whose lines recur ends with an empty text.  Null and empty
-    texts, and rows without an id, stay as they are.  Lines repeated within one
-    document only, and rows that share an id, do not count as recurring.
+    """``docs`` without the lines and long passages that an earlier document has too; all columns stay.
+
+    A long line loses only the passages, its other tokens are joined by single
+    spaces.  ``count_col`` names an added column with the number of lines dropped
+    or cut.  With ``spare_copies`` a near copy of one earlier document keeps what it
+    has from there, so that near-duplicate removal finds it by its text; what both
+    have from other documents goes.  A document all of whose lines recur ends with
+    an empty text.  Null and empty texts, and rows without an id, stay as they are.
+    Lines repeated within one document only, and rows that share an id, do not
+    count as recurring.
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    found = recurring_lines(docs, id_col, text_col, spare_copies)
+    parts = recurring_parts(docs, id_col, text_col, spare_copies).select("id", F.explode("parts").alias("part"))
+    by_line = parts.groupBy("id", "part.line").agg(F.array_sort(F.collect_list("part.at")).alias("starts"))
+    found = by_line.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("line", "starts"))).alias("cuts"))
     met = whole.join(found, F.col("doc")[id_col] == F.col("id"), "left")
-    lines = F.split(F.col("doc")[text_col], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
-    text = F.when(F.col("lines").isNull(), F.col("doc")[text_col]).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+
+    def cut(line: Column, i: Column) -> Column:
+        starts = F.try_element_at("cuts", i)
+        return F.when(starts.isNull(), line).when(F.get(starts, F.lit(0)) != WHOLE, F.nullif(_without_runs(line, starts), F.lit("")))
+
+    lines = F.filter(F.transform(F.split(F.col("doc")[text_col], "\n"), cut), lambda line: line.isNotNull())
+    text = F.when(F.col("cuts").isNull(), F.col("doc")[text_col]).otherwise(F.array_join(lines, "\n"))
     out = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
-    return met.select(*out, *([F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias(count_col)] if count_col else []))
+    return met.select(*out, *([F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts")).alias(count_col)] if count_col else []))

@@ -175,14 +175,50 @@ def test_only_copies_of_one_document_keep_recurring_lines(spark):
 
 
 def test_passages_of_more_than_fifty_words_recur(spark):
-    """Lines of different lengths around the same made-up passage, at another place in each."""
+    """Lines of different lengths around the same made-up passage lose it, but none of their own words."""
     own = lambda i, n: " ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(n))
     passages = [prose(40 + i, 51, [w for w in WORDS if w != "7"]) for i in range(12)]
     rows = [(i, f"{own(i, 3 + i)} {p} {own(i, 9)}") for i, p in enumerate(passages)]
     rows += [(100 + i, f"line {i}\n{own(12 + i, 40 - 3 * i)} {p} {own(12 + i, 2 * i)}") for i, p in enumerate(passages)]
     rows += [(200, own(25, 120))]
-    got = {r.doc_id: r.dropped for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), count_col="dropped").collect()}
-    assert got == {i: int(100 <= i < 200) for i, _ in rows}
+    got = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), count_col="dropped").collect()}
+    assert {i: r.dropped for i, r in got.items()} == {i: int(100 <= i < 200) for i, _ in rows}
+    for i, text in rows:
+        mine = lambda t: [w for w in t.split() if w not in WORDS]
+        assert mine(got[i].text) == mine(text)
+        if 100 <= i < 200:
+            assert len(got[i].text.split()) - len(mine(text)) <= 31
+
+
+def test_shared_passages_are_cut_like_by_hand(spark):
+    """Made-up texts of one line each: every run of tokens that recurs is in an earlier text, and all other words stay in order."""
+    pick, rows = random.Random(8), []
+    passages = [[f"p{k}x{chr(97 + pick.randrange(26))}{chr(97 + j % 26)}".replace(str(k), chr(97 + k)) for j in range(60 + 30 * k)] for k in range(4)]
+    for i in range(40):
+        words = []
+        for part in range(pick.randrange(1, 5)):
+            words += [f"o{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + part)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(pick.randrange(60))]
+            words += pick.choice(passages) if pick.random() < 0.6 else []
+        rows.append((i, " ".join(words)))
+    seen = set()
+    got = {r.doc_id: r.text.split() for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        words = text.split()
+        recurs = [False] * len(words)
+        runs = {tuple(words[k : k + 20]): k for k in range(len(words) - 19)}
+        for k in range(len(words) - 19):
+            if tuple(words[k : k + 20]) in seen:
+                recurs[k : k + 20] = [True] * 20
+        seen |= runs.keys()
+        kept, at = got[i], 0
+        for word, again in zip(words, recurs):
+            if at < len(kept) and kept[at] == word:
+                at += 1
+            else:
+                assert again, (i, word)
+        assert at == len(kept)
+        # Less than a window stays at either end of each passage.
+        assert len(kept) <= recurs.count(False) + 2 * 15 * 4
 
 
 def test_short_lines_recur_in_several_documents(spark):
