@@ -49,22 +49,21 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _template(at: Column, size: Column, key: Column) -> Column:
-    """Where a template lies in its line, how many tokens it counts for, and its key."""
-    return F.struct(at.cast("int").alias("at"), size.cast("int").alias("size"), key.alias("template"))
+def _template(at: Column, size: Column, key: Column, short: bool = False) -> Column:
+    """Where a template lies in its line, how many tokens it counts for, its key, and whether the line is one of a few tokens."""
+    return F.struct(at.cast("int").alias("at"), size.cast("int").alias("size"), key.alias("template"), F.lit(short).alias("short"))
 
 
-def _runs(tokens: Column) -> Column:
-    """Templates of the token runs that start at the least hash of each window."""
+def _runs(hashes: Column) -> Column:
+    """Templates of the token runs that start at the least hash of each window, given the hashes of all tokens."""
     # The low bits hold the place, so the first of equal tokens is the least.
-    least = F.transform(tokens, lambda token, i: F.xxhash64(token).bitwiseAND(F.lit(-(1 << 31))) + i)
-    least = F.slice(least, F.lit(1), F.size(tokens) - RUN + 1)
+    least = F.transform(F.slice(hashes, F.lit(1), F.size(hashes) - RUN + 1), lambda x, i: x.bitwiseAND(F.lit(-(1 << 31))) + i)
     widen = lambda width: lambda x: F.zip_with(x, F.slice(x, F.lit(width + 1), F.size(x)), lambda a, b: F.least(a, b))
     for k in range(WINDOW.bit_length() - 1):
         least = _let(least, widen(1 << k))
-    full = F.slice(least, F.lit(1), F.size(tokens) - LONG + 1)
+    full = F.slice(least, F.lit(1), F.size(hashes) - LONG + 1)
     places = F.transform(F.array_distinct(full), lambda x: x.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-    return F.transform(places, lambda at: _template(at, F.lit(WINDOW // 2), F.xxhash64(F.slice(tokens, at + 1, F.lit(RUN)))))
+    return F.transform(places, lambda at: _template(at, F.lit(WINDOW // 2), F.xxhash64(F.slice(hashes, at + 1, F.lit(RUN)))))
 
 
 def _templates(line: Column) -> Column:
@@ -77,10 +76,10 @@ def _templates(line: Column) -> Column:
         leaf = lambda side, part, size=n: _template(F.lit(WHOLE), size, F.xxhash64(n, F.slice(tokens, 1, LEADING), F.lit(side), part))
         halves = F.array(leaf(1, F.slice(tokens, F.lit(1), half)), leaf(2, F.slice(tokens, half + 1, n)))
         # The runs of a long line count for its tokens already.
-        long = F.concat(F.array(leaf(0, tokens, F.lit(0))), _runs(tokens))
+        long = _let(F.transform(tokens, lambda token: F.xxhash64(token)), lambda hashes: F.concat(F.array(leaf(0, hashes, F.lit(0))), _runs(hashes)))
         return F.when(n >= LONG, long).when(n >= HALVES_FROM, halves).when(n >= MIN_TOKENS, F.array(leaf(0, tokens)))
 
-    short = _template(F.lit(WHOLE), F.lit(1), F.xxhash64(F.regexp_replace(F.trim(line), r"\s+", " ")))
+    short = _template(F.lit(WHOLE), F.lit(1), F.xxhash64(F.regexp_replace(F.trim(line), r"\s+", " ")), short=True)
     return F.when(line.rlike(FEW_TOKENS), F.array(short)).otherwise(_let(F.split(F.trim(masked), r"\s+"), leaves))
 
 
@@ -94,7 +93,7 @@ def recurring_parts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "line_templates")
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
     # Stored, as making the templates is most of the work and each is looked at twice.
-    lines.select("id", "line", F.col("text").rlike(FEW_TOKENS).alias("short"), F.inline(_templates(F.col("text")))).write.parquet(f"{path}/all")
+    lines.select("id", "line", F.inline(_templates(F.col("text")))).write.parquet(f"{path}/all")
     keyed = spark.read.parquet(f"{path}/all")
     first = keyed.where("not short").groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     held = keyed.where("short").select("id", "template").distinct().groupBy("template")
