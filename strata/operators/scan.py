@@ -15,10 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.session import checkpoint_root
 
@@ -80,3 +82,31 @@ def previous_non_null(df: DataFrame, key: str, order: Sequence[str], value: str,
             yield b
 
     return ordered.mapInPandas(fill, out_schema)
+
+
+def largest_before(df: DataFrame, order: Sequence[str], value: str, out: str = "largest_before") -> DataFrame:
+    """Give every row the largest ``value`` (a long) among all rows before it in ascending ``order``; null if there is none.
+
+    ``order`` should tell rows apart.  Sorted ranges are stored, one maximum of
+    each reaches the driver, and every range then goes on from the maximum of
+    those before it, so that no task sees more than its range.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    highest = dict(ordered.groupBy(F.spark_partition_id()).agg(F.max(value)).collect())
+    carry, so_far = {}, None
+    for p in sorted(highest):
+        carry[p] = so_far
+        so_far = max((x for x in (so_far, highest[p]) if x is not None), default=None)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = carry.get(TaskContext.get().partitionId())
+        for batch in batches:
+            values = pa.concat_arrays([pa.array([last], pa.int64()), batch.column(value).cast(pa.int64())])
+            running = pc.fill_null_forward(pc.cumulative_max(values, skip_nulls=True))
+            last = running[-1].as_py()
+            yield pa.RecordBatch.from_arrays([*batch.columns, running[:-1]], [*batch.schema.names, out])
+
+    return ordered.mapInArrow(fill, StructType([*ordered.schema.fields, StructField(out, LongType())]))

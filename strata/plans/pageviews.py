@@ -150,6 +150,29 @@ def backfill(spark: SparkSession, lines: DataFrame, start: datetime, end: dateti
     )
 
 
+def daily_views(parsed: DataFrame) -> DataFrame:
+    """Views of every page on every day."""
+    return parsed.where("valid AND hour IS NOT NULL").groupBy(F.to_date("hour").alias("day"), "domain_code", "page_title").agg(
+        F.sum("count_views").cast("bigint").alias("views")
+    )
+
+
+def daily_risers(daily: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` pages of each day that gained most views over the day before; both days must have data.
+
+    Each count also goes to the day after it, so one aggregation sets both
+    days side by side without joining the table to itself.
+    """
+    same = F.struct("day", "views", F.lit(0).cast("bigint").alias("views_before"))
+    after = F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("views"), F.col("views").alias("views_before"))
+    sides = daily.select("domain_code", "page_title", F.inline(F.array(same, after)))
+    compared = sides.groupBy("day", "domain_code", "page_title").agg(F.sum("views").alias("views"), F.sum("views_before").alias("views_before"))
+    rose = compared.withColumn("rise", F.col("views") - F.col("views_before")).where("rise > 0")
+    top = top_k_per_group(rose, ["day"], [F.col("rise").desc(), F.col("domain_code").asc(), F.col("page_title").asc()], k)
+    days_after = daily.select(F.date_add("day", 1).alias("day")).distinct()
+    return top.join(days_after, "day", "left_semi").select("day", F.col("rank").cast("int"), "domain_code", "page_title", "views", "views_before", "rise")
+
+
 # ---- queries over the table folder -------------------------------------------------
 
 SPAN_START = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -189,6 +212,12 @@ def pageview_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def pageview_daily_risers(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = work_dir(spark, "pageview_days")
+    daily_views(parse_lines(_lines(spark, base_dir))).write.parquet(target)
+    return daily_risers(spark.read.parquet(target))
+
+
 _PARSED = r"""
 WITH p AS (
   SELECT path, string_split_regex(line, ' +') AS f,
@@ -221,3 +250,15 @@ c AS (SELECT hour, count(*) FILTER (WHERE valid) AS nv, count(*) FILTER (WHERE N
 SELECT h.hour, c.hour IS NOT NULL AS has_input, coalesce(c.nv, 0) AS n_valid_lines, coalesce(c.nr, 0) AS n_rejected_lines
 FROM h LEFT JOIN c ON c.hour = h.hour
 """
+
+DAILY_RISERS_SQL = _PARSED + """
+, d AS (SELECT CAST(hour AS DATE) AS day, domain_code, page_title, CAST(sum(count_views) AS BIGINT) AS views FROM v WHERE valid GROUP BY 1, 2, 3),
+r AS (
+  SELECT d.day, d.domain_code, d.page_title, d.views, coalesce(b.views, 0) AS views_before, d.views - coalesce(b.views, 0) AS rise
+  FROM d LEFT JOIN d b ON b.day = d.day - 1 AND b.domain_code = d.domain_code AND b.page_title = d.page_title
+  WHERE d.day - 1 IN (SELECT day FROM d)
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, domain_code, page_title, views, views_before, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, domain_code, page_title) AS rank FROM r WHERE rise > 0
+) WHERE rank <= 10
+"""
