@@ -24,6 +24,7 @@ from strata.functions.hashing import hash_draw, hash_split, key_text
 from strata.functions.times import parse_iso_instant
 from strata.functions.udfs import register_sql_function
 from strata.ml.indexing import dense_index
+from strata.ml.similar import most_similar
 from strata.ml.stages import topic_model
 from strata.operators.profile import INT32_TEXT
 from strata.session import read_table, use_utc, work_dir
@@ -456,6 +457,13 @@ def recommend_top_users_all_movies(spark: SparkSession, base_dir: str, n: int =
     return _ranked(model.recommendForAllItems(n), users, items).select("movie_id", "rank", "user_id", "score")
 
 
+def recommend_similar_movies(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The movies most like each movie, by the angle between their learned vectors."""
+    model, _, items = _fitted(spark, base_dir)
+    vectors = model.itemFactors.join(items, F.col("id") == F.col("i")).select(F.col("movie_id").alias("id"), F.col("features").alias("vector"))
+    return most_similar(vectors, n).select(F.col("id").alias("movie_id"), "rank", F.col("other").alias("similar_movie_id"), "similarity")
+
+
 NEW_USER_RATINGS = [(1, 5.0), (2, 5.0), (3, 4.0), (4, 1.0), (5, 1.0)]
 
 
