@@ -107,5 +107,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     docs = read_files(spark, path).mapInArrow(_documents, "path string, segment int, id bigint, first bigint, n_tokens bigint, ids_crc32 bigint").checkpoint()
     # One row per segment: few enough for a running sum over all of them.
     sizes = docs.groupBy("path", "segment").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("path", "segment")) - F.col("size")
+    # Files go by the number in their name: as text, the sixth digit would come too early.
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    before = F.sum("size").over(Window.orderBy(number, "path", "segment")) - F.col("size")
     return docs.join(sizes.select("path", "segment", before.alias("before")), ["path", "segment"]).select("id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")

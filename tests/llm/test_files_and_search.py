@@ -1,8 +1,10 @@
 """Archives, token files, url rules and vector search: exact round trips and brute force on made-up rows."""
 
+import glob
 import hashlib
 import os
 import random
+import shutil
 import zlib
 
 import numpy as np
@@ -96,3 +98,20 @@ def test_components(spark):
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 41)}, 200: 100, 150: 100, 61: 60}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_token_files_are_in_order_beyond_five_digits(spark, scratch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs = spark.createDataFrame([(i, "word " * i) for i in range(40)], "doc_id long, text string")
+    write_tokens(docs, scratch + "/few", definition, 2)
+    os.makedirs(scratch + "/many")
+    for path in glob.glob(scratch + "/few/part-*"):
+        number, rest = os.path.basename(path)[5:].split("-", 1)
+        shutil.copy(path, f"{scratch}/many/part-{int(number) + 99_997:05d}-{rest}")
+    found = sorted(map(tuple, read_token_index(spark, scratch + "/many").collect()))
+    assert found == sorted(map(tuple, read_token_index(spark, scratch + "/few").collect()))
+    at = 0
+    for _, start, n_tokens, _ in found:
+        assert start == at
+        at += n_tokens
