@@ -122,7 +122,7 @@ def test_hour_loads_are_repeatable(spark, sf001, scratch):
     assert len(report1) == 96
 
 
-def test_customer_totals_with_snapshots_equal_batch(spark, sf001, scratch):
+def test_customer_totals_over_many_batches_equal_batch(spark, sf001, scratch):
     log = spark.read.parquet(table_path(sf001, "order_log")).orderBy("timestamp", "partition", "offset")
     rows = log.collect()
     folder = os.path.join(scratch, "in")
@@ -130,6 +130,34 @@ def test_customer_totals_with_snapshots_equal_batch(spark, sf001, scratch):
     for i in range(0, len(rows), chunk):
         spark.createDataFrame(rows[i : i + chunk], log.schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i:08d}"))
     stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(folder)
-    got = stream_customer_totals(spark, stream, os.path.join(scratch, "q"), snapshot_every=2)
+    got = stream_customer_totals(spark, stream, os.path.join(scratch, "q"))
     want = customer_totals(current_orders(decode_orders(log)).withColumnRenamed("contributes", "contributes"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_customer_totals_follow_changes_over_restarts(spark, scratch):
+    # Made-up order messages for the test: amended, moved to another customer, deleted, placed again, and delivered twice.
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+
+    def order(offset, customer, count, key=b"1"):
+        value = None if customer is None else f'{{"customer_id":{customer},"products":[{{"product_id":1,"count":{count}}}]}}'.encode()
+        return key, value, "orders", 0, offset, dt.datetime(2024, 3, 1, 0, offset)
+
+    big = 2**62 + 1
+    steps = [
+        ([order(0, 7, 2), order(1, 7, 5, b"2")], [(7, 2, 7)]),
+        ([order(2, big, 3)], [(7, 1, 5), (big, 1, 3)]),
+        ([order(2, big, 3), order(0, 7, 2)], [(7, 1, 5), (big, 1, 3)]),
+        ([order(3, None, 0)], [(7, 1, 5)]),
+        ([order(4, 7, 1), order(5, 7, 1, None)], [(7, 3, 7)]),
+    ]
+    inbox, state = os.path.join(scratch, "in"), os.path.join(scratch, "q")
+    os.makedirs(inbox)
+    assert stream_customer_totals(spark, spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox), state).collect() == []
+    for i, (rows, want) in enumerate(steps):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(inbox, f"b{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+        assert sorted(map(tuple, stream_customer_totals(spark, stream, state).collect())) == want
+    written = os.path.join(state, "totals")
+    last = spark.read.parquet(os.path.join(written, sorted(os.listdir(written), key=lambda x: (len(x), x))[-1]))
+    assert [r["customer_id"] for r in last.collect()] == [7]
