@@ -22,3 +22,12 @@ def test_successes_after_failures_of_a_folder_table(spark, scratch):
     found = streams.login_success_after_failures(spark, scratch).select("host", "user", "source", "n_failures_before").collect()
     assert found == [("db-01", "root", "192.0.2.7", 1)] * 2
     assert streams.failed_login_totals(spark, scratch).collect() == [("192.0.2.7", 2)]
+
+
+def test_keyword_posts_of_a_folder_table(spark, scratch):
+    """The posts are made up for the test; those of a table with a longer name take no part."""
+    posts = [(1, "t", "en", "Try #Spark", "a"), (2, "t", "en", "sparkle", "a"), (3, "t", "fr", "spark", "b"), (4, "t", "es", "los DATOS", "b")]
+    for name in ("posts", "old_posts", "posts.parquet_old"):
+        save(spark, posts, "post_id bigint, created_at string, lang string, text string, user_name string", scratch, name)
+    found = streams.post_keyword_filter(spark, scratch).collect()
+    assert sorted(found) == [(1, "t", "en", "Try #Spark"), (4, "t", "es", "los DATOS")]
