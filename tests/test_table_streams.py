@@ -31,3 +31,10 @@ def test_keyword_posts_of_a_folder_table(spark, scratch):
         save(spark, posts, "post_id bigint, created_at string, lang string, text string, user_name string", scratch, name)
     found = streams.post_keyword_filter(spark, scratch).collect()
     assert sorted(found) == [(1, "t", "en", "Try #Spark"), (4, "t", "es", "los DATOS")]
+
+
+def test_enriched_ratings_of_folder_tables(spark, scratch):
+    save(spark, [(1, 10, 4.0, 60), (1, 10, 4.0, 60), (2, 11, 3.5, 0)], "user_id bigint, movie_id bigint, rating double, rated_at bigint", scratch, "ratings")
+    save(spark, [(10, "Heat (1995)", "Crime")], "movie_id bigint, title string, genres string", scratch, "movies")
+    found = streams.rating_stream_enrich(spark, scratch).drop("event_ts").collect()
+    assert sorted(found) == [(1, 10, 4.0, "Heat (1995)", "Crime")] * 2 + [(2, 11, 3.5, None, None)]
