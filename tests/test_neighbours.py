@@ -4,8 +4,9 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 
-from strata.ml.similar import most_similar
+from strata.ml.similar import _blocks, _nearest, most_similar
 from strata.operators.pair_counts import CHUNK, count_pairs
 
 
@@ -59,3 +60,17 @@ def test_similar_vectors_equal_brute_force(spark):
     pairs = {(i, o): s for i, ranks in found.items() for o, s in ranks.values()}
     assert all(s == pairs[o, i] for (i, o), s in pairs.items() if (o, i) in pairs)
     assert most_similar(table.where("id = 1"), 5).count() == 0
+
+
+def test_only_the_best_of_all_blocks_leave_a_task():
+    """Small whole numbers give many equal angles; of those the smallest ids stay."""
+    vectors = np.random.default_rng(6).integers(-2, 3, (300, 3)).astype(float)
+    parts = [pd.DataFrame({"id": np.arange(i, 300, 6), "vector": [*vectors[i::6]]}) for i in range(6)]
+    blocks = pd.concat(_blocks(iter(parts)))
+    pairs = blocks.merge(blocks, how="cross")
+    found = pd.concat(_nearest(iter([pairs[:9], pairs[9:]]), 4))
+    assert len(found) == 300 * 4
+    every = pd.concat(_nearest(iter([pairs]), 299))
+    assert len(every) == 300 * 299
+    best = every.sort_values(["id", "similarity", "other"], ascending=[True, False, True]).groupby("id").head(4)
+    assert [*found.sort_values(["id", "similarity", "other"], ascending=[True, False, True]).itertuples(index=False)] == [*best.itertuples(index=False)]
