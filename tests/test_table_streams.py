@@ -38,3 +38,14 @@ def test_enriched_ratings_of_folder_tables(spark, scratch):
     save(spark, [(10, "Heat (1995)", "Crime")], "movie_id bigint, title string, genres string", scratch, "movies")
     found = streams.rating_stream_enrich(spark, scratch).drop("event_ts").collect()
     assert sorted(found) == [(1, 10, 4.0, "Heat (1995)", "Crime")] * 2 + [(2, 11, 3.5, None, None)]
+
+
+def save_parts(spark, rows, schema, base, name, by):
+    spark.createDataFrame(rows, schema).write.partitionBy(by).parquet(f"{base}/{name}.parquet")
+
+
+def test_keyword_posts_of_a_partitioned_table(spark, scratch):
+    """The posts are made up for the test."""
+    posts = [(1, "t", "en", "Try #Spark"), (2, "t", "fr", "spark"), (3, "t", "es", "los DATOS")]
+    save_parts(spark, posts, "post_id bigint, created_at string, lang string, text string", scratch, "posts", "lang")
+    assert sorted(streams.post_keyword_filter(spark, scratch).collect()) == [(1, "t", "en", "Try #Spark"), (3, "t", "es", "los DATOS")]
