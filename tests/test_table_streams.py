@@ -49,3 +49,11 @@ def test_keyword_posts_of_a_partitioned_table(spark, scratch):
     posts = [(1, "t", "en", "Try #Spark"), (2, "t", "fr", "spark"), (3, "t", "es", "los DATOS")]
     save_parts(spark, posts, "post_id bigint, created_at string, lang string, text string", scratch, "posts", "lang")
     assert sorted(streams.post_keyword_filter(spark, scratch).collect()) == [(1, "t", "en", "Try #Spark"), (3, "t", "es", "los DATOS")]
+
+
+def test_enriched_ratings_of_partitioned_tables(spark, scratch):
+    """The ratings are made up for the test."""
+    save_parts(spark, [(1, 10, 4.0, 60), (2, 11, 3.5, 0)], "user_id bigint, movie_id int, rating double, rated_at bigint", scratch, "ratings", "movie_id")
+    save_parts(spark, [(10, "Heat (1995)", "Crime")], "movie_id bigint, title string, genres string", scratch, "movies", "genres")
+    found = streams.rating_stream_enrich(spark, scratch).drop("event_ts").collect()
+    assert sorted(found) == [(1, 10, 4.0, "Heat (1995)", "Crime"), (2, 11, 3.5, None, None)]
