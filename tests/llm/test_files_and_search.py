@@ -12,7 +12,7 @@ import pytest
 
 from strata.llm.components import connected_components
 from strata.llm.elias_fano import EliasFano
-from strata.llm.token_files import read_token_index, write_tokens
+from strata.llm.token_files import WordTokens, read_token_index, write_tokens
 from strata.llm.url_rules import apply_url_rules
 from strata.llm.vector_search import search
 from strata.llm.warc import Archive, read_captures, write_archive
@@ -115,3 +115,20 @@ def test_token_files_are_in_order_beyond_five_digits(spark, scratch):
     for _, start, n_tokens, _ in found:
         assert start == at
         at += n_tokens
+
+
+def test_words_are_encoded_together():
+    """The words are made up for the test; one of them is the character that parts the others."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    encoder = WordTokens(tokenizer)
+    plain, calls = encoder._encode, []
+    encoder._encode = lambda texts: calls.append(len(texts)) or plain(texts)
+    words = [f"Wörd{i}, it's".split()[i % 2] + "!" * (i % 3) for i in range(1200)]
+    for extra, most in (([], 3), ([encoder.between.strip()], 603)):
+        calls.clear()
+        ids, sizes = encoder([w.encode() for w in words + extra])
+        want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words + extra]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want and sum(calls) <= most
