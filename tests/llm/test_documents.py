@@ -243,6 +243,22 @@ def test_pieces_equal_the_library(documents, spark):
     assert all(r.pieces == library.encode(text[r.doc_id]) and r.decoded == text[r.doc_id] for r in got)
 
 
+def test_piece_tables_leave_the_workers_with_their_job(documents, spark):
+    import os
+
+    def left(batches):
+        import gc
+
+        import pyarrow as pa
+
+        for batch in batches:
+            found = sum(type(x).__name__ == "PieceSearch" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": pa.array([found] * batch.num_rows, pa.int64())})
+
+    encode_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
+    assert {r.n for r in spark.range(0, 8, 1, 8).mapInArrow(left, "n long").collect()} == {0}
+
+
 def test_probability_pieces_equal_all_segmentations():
     """Made-up vocabulary of probabilities: the search must find the best of all ways to cut a word."""
     pieces = ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "cab"]
