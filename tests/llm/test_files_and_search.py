@@ -10,9 +10,10 @@ import zlib
 import numpy as np
 import pytest
 
+from strata.llm import word_memory
 from strata.llm.components import connected_components
 from strata.llm.elias_fano import EliasFano
-from strata.llm.token_files import WordTokens, read_token_index, write_tokens
+from strata.llm.token_files import WordTokens, read_token_index, word_encoder, word_splitter, write_tokens
 from strata.llm.url_rules import apply_url_rules
 from strata.llm.vector_search import search
 from strata.llm.warc import Archive, read_captures, write_archive
@@ -132,3 +133,22 @@ def test_words_are_encoded_together():
         ids, sizes = encoder([w.encode() for w in words + extra])
         want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words + extra]
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want and sum(calls) <= most
+
+
+def test_words_that_differ_in_case_or_a_sign_are_encoded_once(monkeypatch):
+    """Texts are made up for the test, with the names of special tokens and accents that join in lower case only."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    split = word_splitter(definition)
+    assert set(split("Word word, WORD. word!\nword")) == {b"word", b",", b".", b"!"}
+    assert word_splitter(definition.replace("Lowercase", "NFKC"))("Word, a") == [b"Word,", b"a"]
+    texts = ["Été, it's. x.. X., y .", "H\u0331. A", "<|EndOfText|> A.", "a <|endoftext|>. B!", "", None, "A\xa0B.\x1c ²! “Q.”", "word " * 30]
+    tokenizer = Tokenizer.from_str(definition)
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    for window in (word_memory.WINDOW, 7):
+        monkeypatch.setattr(word_memory, "WINDOW", window)
+        word_encoder.cache_clear()
+        ids, starts = word_encoder(definition, 2)[0].encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == want
