@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from strata.llm import phrases
@@ -87,3 +88,23 @@ def test_pairs_are_counted_by_their_hashes(monkeypatch):
             found[key] += n
     want = Counter(p for t in rows for p in count(t) if len(p) == 2)
     assert sorted(found.values()) == sorted(want.values())
+
+
+def test_pairs_travel_in_few_bytes():
+    """Runs of several tasks add up to the frequent pairs, and take far less than a row for each pair."""
+    rng = np.random.default_rng(1)
+    total, packed, size = Counter(), [], 0
+    for _ in range(3):
+        keys, counts = np.unique(rng.integers(0, 1 << 32, 300_000, np.uint64) >> np.uint64(13) << np.uint64(13), return_counts=True)
+        total.update(dict(zip(keys.tolist(), counts.tolist())))
+        batch = pa.RecordBatch.from_arrays([pa.array((keys << np.uint64(32)).view(np.int64)), pa.array(counts)], ["key", "n"])
+        packed += phrases._packed(iter([batch, batch.slice(0, 0)]))
+        size += len(keys)
+    table = pa.Table.from_batches(packed)
+    assert sum(map(len, table.column("pairs").to_pylist())) < 3 * size
+    found = []
+    for part in set(table.column("range").to_pylist()):
+        rows = table.filter(pa.compute.equal(table.column("range"), part))
+        for keys in phrases._frequent(iter(rows.to_batches()), 4):
+            found += (keys.column("key").to_numpy().view(np.uint64) >> np.uint64(32)).tolist()
+    assert sorted(found) == sorted(k for k, n in total.items() if n >= 4) and found
